@@ -11,9 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from stockpile import storage
-from stockpile.operators import industry, listings, prepare, reports, summary, trends, yearly
+from stockpile.operators import industry, listings, prepare, profiling, reports, sampling, summary, trends, yearly
 from stockpile.plans import jobs
-from stockpile.sources import read_listings, read_prices, read_stock_lines
+from stockpile.sources import read_listings, read_price_feed, read_prices, read_stock_lines, sinks, text
+from stockpile.sources.export import read_export_text
 from stockpile.sources.export import load_stock_lines as _load_lines
 from stockpile.sources.export import stock_lines_quarantine as _quarantine
 from stockpile.sources.tables import table_path
@@ -148,3 +149,70 @@ def yearly_stats_job(spark: SparkSession, folder: str) -> DataFrame:
 def shared_trends_job(spark: SparkSession, folder: str) -> DataFrame:
     out = storage.fresh_dir(spark, "shared-trends-job")
     return jobs.shared_trends_job(spark, table_path(folder, "stock_lines"), out)
+
+
+def _raw_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    return {"daily_prices": read_prices(spark, folder), "listings": read_listings(spark, folder)}
+
+
+def profile_columns(spark: SparkSession, folder: str) -> DataFrame:
+    return profiling.profile_columns(_raw_tables(spark, folder))
+
+
+def profile_values(spark: SparkSession, folder: str) -> DataFrame:
+    return profiling.profile_values(_raw_tables(spark, folder))
+
+
+def profile_overview(spark: SparkSession, folder: str) -> DataFrame:
+    tables = dict(
+        _raw_tables(spark, folder),
+        stock_lines=read_stock_lines(spark, folder),
+        price_feed=read_price_feed(spark, folder),
+    )
+    return profiling.profile_overview(tables)
+
+
+def approx_profile_columns(spark: SparkSession, folder: str) -> DataFrame:
+    return profiling.approx_profile_columns(_raw_tables(spark, folder))
+
+
+def profile_stock_data(spark: SparkSession, folder: str) -> DataFrame:
+    rows = _load_lines(read_stock_lines(spark, folder)).drop("source_file", "line_no")
+    return profiling.profile_columns({"stock_data": rows})
+
+
+RESIZE_SEED = 20240513
+
+
+def resize_half(spark: SparkSession, folder: str) -> DataFrame:
+    return sampling.resize_dataset(prepare.prepare_stock_data(*_pl(spark, folder)), 0.5, RESIZE_SEED)
+
+
+def resize_one_and_half(spark: SparkSession, folder: str) -> DataFrame:
+    return sampling.resize_dataset(prepare.prepare_stock_data(*_pl(spark, folder)), 1.5, RESIZE_SEED)
+
+
+def resize_double(spark: SparkSession, folder: str) -> DataFrame:
+    return sampling.resize_dataset(prepare.prepare_stock_data(*_pl(spark, folder)), 2.0, RESIZE_SEED)
+
+
+def prices_csv_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the prices as the raw comma-separated file and read them back."""
+    path = storage.fresh_dir(spark, "prices-csv")
+    sinks.write_delimited(read_prices(spark, folder), path, sep=",")
+    return text.read_prices_csv(spark, path)
+
+
+def listings_csv_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the listings as comma-separated text and read them back."""
+    path = storage.fresh_dir(spark, "listings-csv")
+    sinks.write_delimited(read_listings(spark, folder), path, sep=",")
+    return text.read_listings_csv(spark, path)
+
+
+def stock_data_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the stock data as the semicolon job input and read it back with
+    the export parser."""
+    path = storage.fresh_dir(spark, "stock-data")
+    sinks.write_delimited(prepare.prepare_stock_data(*_pl(spark, folder)), path, sep=";")
+    return _load_lines(read_export_text(spark, path)).drop("source_file", "line_no")
