@@ -11,8 +11,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from stockpile import storage
-from stockpile.operators import industry, listings, prepare, profiling, reports, sampling, summary, trends, yearly
-from stockpile.plans import jobs
+from stockpile.operators import (
+    feed,
+    industry,
+    listings,
+    prepare,
+    profiling,
+    reports,
+    sampling,
+    summary,
+    trends,
+    yearly,
+)
+from stockpile.plans import jobs, refresh
 from stockpile.sources import read_listings, read_price_feed, read_prices, read_stock_lines, sinks, text
 from stockpile.sources.export import read_export_text
 from stockpile.sources.export import load_stock_lines as _load_lines
@@ -216,3 +227,31 @@ def stock_data_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
     path = storage.fresh_dir(spark, "stock-data")
     sinks.write_delimited(prepare.prepare_stock_data(*_pl(spark, folder)), path, sep=";")
     return _load_lines(read_export_text(spark, path)).drop("source_file", "line_no")
+
+
+def feed_restatements(spark: SparkSession, folder: str) -> DataFrame:
+    return feed.restatements(read_price_feed(spark, folder))
+
+
+def feed_late_bars(spark: SparkSession, folder: str) -> DataFrame:
+    return feed.late_bars(read_price_feed(spark, folder))
+
+
+def refresh_industry_report(spark: SparkSession, folder: str) -> DataFrame:
+    out = storage.fresh_dir(spark, "industry-report")
+    return refresh.refresh_industry_report(spark, *_pl(spark, folder), read_price_feed(spark, folder), out)
+
+
+def refresh_shared_trends(spark: SparkSession, folder: str) -> DataFrame:
+    out = storage.fresh_dir(spark, "shared-trends")
+    return refresh.refresh_shared_trends(spark, *_pl(spark, folder), read_price_feed(spark, folder), out)
+
+
+def run_all_jobs(spark: SparkSession, folder: str) -> DataFrame:
+    out = storage.fresh_dir(spark, "all-jobs")
+    return jobs.run_all_jobs(spark, table_path(folder, "daily_prices"), table_path(folder, "listings"), out)
+
+
+def scaling_runs(spark: SparkSession, folder: str) -> DataFrame:
+    out = storage.fresh_dir(spark, "scaling-runs")
+    return jobs.scaling_runs(spark, prepare.prepare_stock_data(*_pl(spark, folder)), out)

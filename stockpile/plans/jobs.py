@@ -113,3 +113,65 @@ __all__ = [
     "time_jobs",
     "yearly_stats_job",
 ]
+
+
+def run_all_jobs(
+    spark: SparkSession, prices_path: str, listings_path: str, output_dir: str, resume: bool = True
+) -> DataFrame:
+    """The full run: prepare the stock data once, then jobs 1 to 3.
+
+    Writes the prepared data (semicolon text with a header, and Parquet), the
+    held-out listings, each job's Parquet result and report, and publishes
+    the results as SQL tables. A finished job leaves a marker; with
+    ``resume`` a restart skips finished jobs and redoes unfinished ones from
+    scratch, without it every output is replaced. Returns (job, rows).
+    """
+    from stockpile import storage
+    from stockpile.sources.sinks import publish, unpublish, write_delimited
+
+    if not resume:
+        for job in JOB_NAMES + ("prepare",):
+            storage.remove_own(spark, f"{output_dir}/_done/{job}")
+    done = set(storage.list_names(spark, f"{output_dir}/_done"))
+    if "prepare" not in done:
+        prices = spark.read.parquet(prices_path)
+        listings = spark.read.parquet(listings_path)
+        stock = prepare_stock_data(prices, listings, held_out_path=f"{output_dir}/held_out_listings")
+        write_parquet(stock, f"{output_dir}/stock_data/parquet")
+        write_delimited(spark.read.parquet(f"{output_dir}/stock_data/parquet"), f"{output_dir}/stock_data/text")
+        storage.write_text_file(spark, f"{output_dir}/_done/prepare", "done")
+    stock = spark.read.parquet(f"{output_dir}/stock_data/parquet")
+    stock.createOrReplaceTempView("stock_data")
+    counts = []
+    for job in JOB_NAMES:
+        if job not in done:
+            run_jobs_on_stock(spark, stock, output_dir, jobs=(job,))
+            storage.write_text_file(spark, f"{output_dir}/_done/{job}", "done")
+        result = spark.read.parquet(f"{output_dir}/{job}/parquet")
+        publish(result, job)
+        counts.append((job, result.count()))
+        unpublish(spark, job)
+    unpublish(spark, "stock_data")
+    return spark.createDataFrame(counts, "job string, rows bigint")
+
+
+def scaling_runs(
+    spark: SparkSession, stock: DataFrame, output_dir: str, factors=(0.5, 1.0, 1.5, 2.0), seed: int = 1
+) -> DataFrame:
+    """Time jobs 1 to 3 on the stock data resized to each factor.
+
+    Each resized input is written once, so the timings measure the jobs and
+    not the resizing. Returns (percent, job, seconds, input_rows, rows).
+    """
+    from stockpile.operators.sampling import resize_dataset
+
+    rows = []
+    for factor in factors:
+        path = f"{output_dir}/input_{int(factor * 100)}"
+        data = stock if factor == 1.0 else resize_dataset(stock, factor, seed)
+        write_parquet(data, path)
+        sized = spark.read.parquet(path)
+        n_in = sized.count()
+        for job, seconds, n_out in time_jobs(spark, sized, f"{output_dir}/runs_{int(factor * 100)}"):
+            rows.append((int(factor * 100), job, float(seconds), n_in, n_out))
+    return spark.createDataFrame(rows, "percent int, job string, seconds double, input_rows bigint, rows bigint")

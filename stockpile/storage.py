@@ -86,3 +86,45 @@ def remove_own(spark: SparkSession, path: str) -> None:
     fs, p = _fs(spark, path)
     if fs.exists(p):
         fs.delete(p, True)
+
+
+class VersionedOutputs:
+    """A set of result tables published together under one version number.
+
+    Version ``n`` of table ``t`` lives in ``<base>/<t>/v=<n>``; the file
+    ``<base>/_current`` names the last complete version. Writing a version
+    overwrites any half-written folder of the same number, and the pointer
+    moves only after every table of the version is written, so readers see
+    all of a version or none of it, and a rerun after a stop repeats the
+    same writes.
+    """
+
+    def __init__(self, spark: SparkSession, base: str):
+        self.spark = spark
+        self.base = base.rstrip("/")
+
+    def current(self) -> int | None:
+        text = read_text_file(self.spark, f"{self.base}/_current")
+        return int(text.strip()) if text else None
+
+    def path(self, table: str, version: int) -> str:
+        return f"{self.base}/{table}/v={version:010d}"
+
+    def read(self, table: str, version: int | None = None):
+        v = self.current() if version is None else version
+        if v is None:
+            raise FileNotFoundError(f"no committed version under {self.base}")
+        return self.spark.read.parquet(self.path(table, v))
+
+    def write(self, table: str, version: int, df) -> None:
+        """Write one table of a version that is not yet published."""
+        df.write.mode("overwrite").parquet(self.path(table, version))
+
+    def commit(self, version: int) -> None:
+        """Make ``version`` the current one, once all its tables are written."""
+        write_text_file(self.spark, f"{self.base}/_current", str(version))
+
+    def publish(self, version: int, tables: dict) -> None:
+        for name, df in tables.items():
+            self.write(name, version, df)
+        self.commit(version)
