@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from stockpile.functions import missing_word_to_null
 from stockpile.schemas import STOCK_COLUMNS
+from stockpile.sources.tables import spread
 
 # The export's header line, matched in any case.
 EXPORT_HEADER = "ticker;open;close;low;high;volume;date;exchange;name;sector;industry"
@@ -22,7 +23,7 @@ EXPORT_HEADER = "ticker;open;close;low;high;volume;date;exchange;name;sector;ind
 # One field, preceded by ';': a whole quoted field, or anything up to the next ';'.
 _FIELD = r';("(?:[^"]|"")*"(?=;|$)|[^;]*)'
 _QUOTED = r'^"(?:[^"]|"")*"$'
-_SURROUNDING_SPACE = r"^[ \t\r\n]+|[ \t\r\n]+$"
+_SURROUNDING_SPACE = " \t\r\n"
 _DECIMAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 _WHOLE = r"^[+-]?[0-9]+$"
 _ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
@@ -32,7 +33,8 @@ PRICE_FIELDS = ["open", "close", "low", "high"]
 
 def _unquote(f: Column) -> Column:
     inner = F.substring(f, F.lit(2), F.length(f) - 2)
-    return F.when(f.rlike(_QUOTED), F.regexp_replace(inner, '""', '"')).otherwise(f)
+    quoted = f.startswith('"') & f.rlike(_QUOTED)
+    return F.when(quoted, F.regexp_replace(inner, '""', '"')).otherwise(f)
 
 
 def _number_ok(f: Column, pattern: str) -> Column:
@@ -48,7 +50,8 @@ def parse_export(lines: DataFrame) -> DataFrame:
     results, so every check is evaluated once per line.
     """
     keep = ["source_file", "line_no", "line"]
-    stripped = F.regexp_replace(F.col("line"), _SURROUNDING_SPACE, "")
+    lines = spread(lines)
+    stripped = F.trim(F.col("line"), F.lit(_SURROUNDING_SPACE))
     step = lines.select(*keep, stripped.alias("_s"))
     step = step.select(
         *keep, "_s", F.regexp_extract_all(F.concat(F.lit(";"), F.col("_s")), F.lit(_FIELD), 1).alias("_f")
@@ -62,11 +65,7 @@ def parse_export(lines: DataFrame) -> DataFrame:
 
     parsed_date = F.try_to_date(F.col("_date"), "yyyy-MM-dd")
     step = step.select(*keep, "_s", "_n", *fields, parsed_date.alias("_d"))
-    date_ok = (
-        F.col("_date").rlike(_ISO_DATE)
-        & F.col("_d").isNotNull()
-        & (F.date_format(F.col("_d"), "yyyy-MM-dd") == F.col("_date"))
-    )
+    date_ok = F.col("_d").isNotNull() & F.col("_date").rlike(_ISO_DATE)
     numbers_ok = _number_ok(F.col("_volume"), _WHOLE) & (
         (F.col("_volume") == "") | F.col("_volume").try_cast("long").isNotNull()
     )
