@@ -11,9 +11,9 @@ Longest shared runs: a group of stocks over a span is reported unless the
 same group also shares a strictly longer span containing it. Because adding
 years can only split a group or drop stocks from it, a longer span with the
 same members exists exactly when the span extended by one year, at either
-end, still has the same members. That turns the containment test into two
-equi-join anti-joins on ``(members, first year, last year)``; no pairs of
-spans are ever formed.
+end, still has the same members. That turns the containment test into a
+``lag`` and a ``lead`` over candidates with the same members and the same
+end (or start) year; no pairs of spans are ever formed.
 """
 
 from __future__ import annotations
@@ -214,10 +214,14 @@ def shared_trend_runs_from_changes(
         .where(F.col("_n") >= min_members)
         .select("members", "s", "e", "span_changes")
     )
-    earlier = candidates.select("members", (F.col("s") + 1).alias("s"), "e")
-    later = candidates.select("members", "s", (F.col("e") - 1).alias("e"))
-    kept = candidates.join(earlier, ["members", "s", "e"], "left_anti").join(
-        later, ["members", "s", "e"], "left_anti"
+    # (members, s - 1, e) is a candidate exactly when the previous start of the
+    # same members and end is s - 1; likewise for (members, s, e + 1).
+    same_end = Window.partitionBy("members", "e").orderBy("s")
+    same_start = Window.partitionBy("members", "s").orderBy("e")
+    kept = (
+        candidates.withColumn("_left", F.lag("s").over(same_end) == F.col("s") - 1)
+        .withColumn("_right", F.lead("e").over(same_start) == F.col("e") + 1)
+        .where(~F.coalesce(F.col("_left"), F.lit(False)) & ~F.coalesce(F.col("_right"), F.lit(False)))
     )
     return kept.select(
         "members",
