@@ -18,10 +18,14 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def pct_change(start: Column | str, end: Column | str) -> Column:
-    """``(end - start) / start * 100`` in that order; NULL when start is 0 or NULL."""
+def pct_change(start: Column | str, end: Column | str, on_zero: float | None = None) -> Column:
+    """``(end - start) / start * 100`` in that order; NULL when start is NULL,
+    and NULL (or ``on_zero``) when start is 0."""
     start, end = _col(start), _col(end)
-    return F.try_divide(end - start, start) * F.lit(100.0)
+    change = F.try_divide(end - start, start) * F.lit(100.0)
+    if on_zero is None:
+        return change
+    return F.when(start == 0, F.lit(float(on_zero))).otherwise(change)
 
 
 def no_negative_zero(x: Column | str) -> Column:

@@ -1,0 +1,39 @@
+"""Row filters and the year column shared by the jobs."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from stockpile.functions import year_of
+from stockpile.operators.summary import since_year
+
+
+def with_year(df: DataFrame) -> DataFrame:
+    """Add the calendar year of ``date`` as ``year``."""
+    return df.withColumn("year", year_of("date"))
+
+
+def classified(df: DataFrame) -> DataFrame:
+    """Rows with both a sector and an industry."""
+    return df.where(F.col("sector").isNotNull() & F.col("industry").isNotNull())
+
+
+def since(df: DataFrame, min_year: int) -> DataFrame:
+    """Rows dated ``min_year`` or later; the comparison reaches the Parquet scan."""
+    return since_year(df, min_year)
+
+
+def with_endpoints(summary: DataFrame, start: str = "first_close", end: str = "last_close") -> DataFrame:
+    """Ticker-years that have both a start and an end price."""
+    return summary.where(F.col(start).isNotNull() & F.col(end).isNotNull())
+
+
+def min_observations(summary: DataFrame, n: int) -> DataFrame:
+    """Ticker-years with at least ``n`` non-NULL closes."""
+    return summary.where(F.col("n_obs") >= n)
+
+
+def min_members(groups: DataFrame, n: int) -> DataFrame:
+    """Groups with at least ``n`` members."""
+    return groups.where(F.size("members") >= n)

@@ -157,6 +157,16 @@ def approx_profile_columns(tables: dict[str, DataFrame], rsd: float = 0.01) -> D
     return _union(frames)
 
 
+def profile_table(df: DataFrame, name: str = "table", top_k: int = 10) -> dict[str, DataFrame]:
+    """All three profiles of one table: columns, frequent values, overview."""
+    t = {name: df}
+    return {
+        "columns": profile_columns(t),
+        "values": profile_values(t, top_k),
+        "overview": profile_overview(t),
+    }
+
+
 def _sql_columns(table: str, columns: list[tuple[str, str]]) -> str:
     parts = []
     for name, kind in columns:

@@ -230,9 +230,41 @@ def shared_trend_runs_from_changes(
     )
 
 
-def shared_trend_runs(prices: DataFrame, listings: DataFrame, min_length: int = 3) -> DataFrame:
-    changes = yearly_changes_from_summary(trend_summary(prices, listings))
-    return shared_trend_runs_from_changes(changes, min_length)
+def trend_spans_from_changes(changes: DataFrame, min_length: int = 3) -> DataFrame:
+    """Every span of at least ``min_length`` consecutive valid years per ticker,
+    with its changes; a ticker with ``L`` consecutive years has at most
+    ``(L - min_length + 1)(L - min_length + 2) / 2`` spans."""
+    runs = _runs_of(_with_islands(changes.select("ticker", "year", "change")), min_length)
+    starts = runs.select(
+        "ticker", "first_year", "last_year", "changes",
+        F.explode(F.sequence(F.col("first_year"), F.col("last_year") - (min_length - 1))).alias("s"),
+    )
+    spans = starts.select(
+        "ticker", "s", "first_year", "changes",
+        F.explode(F.sequence(F.col("s") + (min_length - 1), F.col("last_year"))).alias("e"),
+    )
+    return spans.select(
+        "ticker",
+        F.col("s").alias("first_year"),
+        F.col("e").alias("last_year"),
+        F.slice("changes", F.col("s") - F.col("first_year") + 1, F.col("e") - F.col("s") + 1).alias("changes"),
+    )
+
+
+def shared_trend_runs(
+    prices: DataFrame,
+    listings: DataFrame,
+    min_length: int = 3,
+    min_year: int = TREND_START,
+    digits: int | None = 1,
+    min_obs: int = 3,
+    min_members: int = 2,
+    metric: str = "first_last",
+) -> DataFrame:
+    """Job 3 as specified, three years or more: each group's longest shared runs."""
+    summary = trend_summary(prices, listings, min_year)
+    changes = yearly_changes_from_summary(summary, digits, min_obs, metric)
+    return shared_trend_runs_from_changes(changes, min_length, min_members)
 
 
 def order_trends(df: DataFrame) -> DataFrame:

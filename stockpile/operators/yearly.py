@@ -8,7 +8,7 @@ adaptive execution split a ticker-year that holds a large share of the rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockpile.functions import pct_change, rounded, year_of
@@ -58,11 +58,57 @@ def stock_history(prices: DataFrame, listings: DataFrame) -> DataFrame:
     return stock_history_from_stats(yearly_stats(prices, listings))
 
 
-def daily_with_year_stats(prices: DataFrame, listings: DataFrame) -> DataFrame:
+ANNOTATION_COLUMNS = [
+    "ticker", "open", "close", "low", "high", "volume", "date", "exchange", "name",
+    "sector", "industry", "year", "year_first_close", "year_last_close",
+    "year_min_price", "year_max_price", "year_avg_volume",
+]
+
+
+def annotate_with_windows(stock: DataFrame) -> DataFrame:
+    """The same per-day annotation from window functions over each
+    ticker-year, as SQL versions of job 1 write it. Every row of a
+    ticker-year goes to one task, so prefer :func:`daily_with_year_stats`
+    when one ticker-year can be very large."""
+    w = Window.partitionBy("ticker", "year")
+    day_close = F.when(F.col("close").isNotNull(), F.struct(F.col("date").alias("d"), F.col("close").alias("c")))
+    return stock.withColumn("year", year_of("date")).select(
+        *stock.columns,
+        "year",
+        F.min(day_close).over(w).getField("c").alias("year_first_close"),
+        F.max(day_close).over(w).getField("c").alias("year_last_close"),
+        F.min("low").over(w).alias("year_min_price"),
+        F.max("high").over(w).alias("year_max_price"),
+        F.avg("volume").over(w).alias("year_avg_volume"),
+    ).select(*ANNOTATION_COLUMNS)
+
+
+def collapse_annotated(annotated: DataFrame) -> DataFrame:
+    """Job 1 from per-day annotated rows: one row per distinct ticker-year."""
+    years = annotated.select(
+        "ticker", "name", "year", "year_first_close", "year_last_close",
+        "year_min_price", "year_max_price", "year_avg_volume",
+    ).distinct()
+    return years.select(
+        "ticker",
+        "name",
+        "year",
+        rounded(pct_change("year_first_close", "year_last_close"), 2).alias("percentage_change"),
+        F.col("year_min_price").alias("min_price"),
+        F.col("year_max_price").alias("max_price"),
+        F.col("year_avg_volume").alias("avg_volume"),
+    )
+
+
+def daily_with_year_stats(prices: DataFrame, listings: DataFrame, method: str = "join") -> DataFrame:
     """Every stock-data row with its ticker's whole-year first and last close,
-    lowest low, highest high and mean volume."""
+    lowest low, highest high and mean volume (``method='window'`` uses
+    window functions instead of joining the summary back)."""
     from stockpile.operators.prepare import prepare_stock_data
 
+    if method == "window":
+        return annotate_with_windows(prepare_stock_data(prices, listings))
+
     year_values = listed_summary(prices, listings).select(
         "ticker",
         "year",
@@ -73,11 +119,7 @@ def daily_with_year_stats(prices: DataFrame, listings: DataFrame) -> DataFrame:
         F.col("avg_volume").alias("year_avg_volume"),
     )
     daily = prepare_stock_data(prices, listings).withColumn("year", year_of("date"))
-    return daily.join(year_values, ["ticker", "year"], "inner").select(
-        "ticker", "open", "close", "low", "high", "volume", "date", "exchange", "name",
-        "sector", "industry", "year", "year_first_close", "year_last_close",
-        "year_min_price", "year_max_price", "year_avg_volume",
-    )
+    return daily.join(year_values, ["ticker", "year"], "inner").select(*ANNOTATION_COLUMNS)
 
 
 def order_by_stock(df: DataFrame) -> DataFrame:

@@ -168,3 +168,9 @@ def read_export_text(spark: SparkSession, path: str) -> DataFrame:
         (F.col("_before") + F.col("_id") - F.col("_first") + 1).cast("long").alias("line_no"),
         "line",
     )
+
+
+def read_stock_data(spark: SparkSession, path: str) -> DataFrame:
+    """The typed eleven-column stock data from semicolon export text files;
+    malformed lines are left out (see :func:`stock_lines_quarantine`)."""
+    return load_stock_lines(read_export_text(spark, path)).select(*STOCK_COLUMNS)
