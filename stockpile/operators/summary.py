@@ -94,7 +94,7 @@ def listed_summary(
 
 
 def ticker_year_summary(prices: DataFrame, listings: DataFrame) -> DataFrame:
-    """Public form of the summary: the contract's columns, sums as doubles."""
+    """Public form of the summary: every measure, sums as doubles."""
     s = listed_summary(prices, listings)
     return s.select(
         "ticker",
