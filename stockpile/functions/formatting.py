@@ -13,9 +13,10 @@ def _col(c: Column | str) -> Column:
 
 
 def fixed(x: Column | str, digits: int) -> Column:
-    """Exactly ``digits`` decimals, rounded half away from zero; never '-0.00'."""
+    """Exactly ``digits`` decimals, rounded half away from zero; never '-0.00'.
+    NULL stays NULL (Java's formatter would print a cut-off 'null')."""
     r = no_negative_zero(F.round(_col(x), digits))
-    return F.format_string(f"%.{digits}f", r)
+    return F.when(r.isNotNull(), F.format_string(f"%.{digits}f", r))
 
 
 def plain_double(x: Column | str) -> Column:

@@ -114,3 +114,26 @@ def preview_industry_report(report: DataFrame, n: int = 10) -> DataFrame:
 
 def preview_shared_trends(trends: DataFrame, n: int = 10) -> DataFrame:
     return preview(trends, [F.asc("members"), F.asc(F.col("years")[0])], n)
+
+
+def _preview_sql(sql: str, order: str, cols: str) -> str:
+    return (
+        f"WITH s AS ({sql}) SELECT CAST(row_number() OVER (ORDER BY {order}) AS INTEGER) AS rank, {cols} "
+        f"FROM s ORDER BY {order} LIMIT 10"
+    )
+
+
+def _preview_sqls():
+    from stockpile.operators.industry import INDUSTRY_REPORT_SQL
+    from stockpile.operators.trends import SHARED_TRENDS_SQL
+    from stockpile.operators.yearly import YEARLY_STATS_SQL
+
+    return (
+        _preview_sql(YEARLY_STATS_SQL, "ticker, year", "*"),
+        _preview_sql(INDUSTRY_REPORT_SQL, "sector, industry_change DESC NULLS LAST, industry, year", "*"),
+        _preview_sql(SHARED_TRENDS_SQL, "members, years[1]", "*"),
+    )
+
+
+# DuckDB SQL for the previews: the first ten rows of each job in report order.
+PREVIEW_YEARLY_STATS_SQL, PREVIEW_INDUSTRY_REPORT_SQL, PREVIEW_SHARED_TRENDS_SQL = _preview_sqls()
