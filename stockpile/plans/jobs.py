@@ -33,6 +33,34 @@ def read_lines(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFram
     raise ValueError(f"unknown format {fmt!r}")
 
 
+def prepare_stock_data_job(
+    spark: SparkSession, prices_path: str, listings_path: str, output_dir: str
+) -> DataFrame:
+    """Preparation end to end: writes tickers with conflicting listings to
+    ``held_out_listings``, the stock data as semicolon-separated text with a
+    header to ``stock_data/text`` and as Parquet to ``stock_data/parquet``.
+    Returns the text read back with the export parser, which must give the
+    same rows."""
+    from stockpile.sources.export import read_stock_data
+    from stockpile.sources.sinks import write_delimited
+
+    stock = prepare_stock_data(
+        spark.read.parquet(prices_path),
+        spark.read.parquet(listings_path),
+        held_out_path=f"{output_dir}/held_out_listings",
+    )
+    write_parquet(stock, f"{output_dir}/stock_data/parquet")
+    write_delimited(spark.read.parquet(f"{output_dir}/stock_data/parquet"), f"{output_dir}/stock_data/text")
+    return read_stock_data(spark, f"{output_dir}/stock_data/text")
+
+
+def load_stock_lines_job(spark: SparkSession, input_path: str, output_dir: str, fmt: str = "parquet") -> DataFrame:
+    """Parse the raw export once into ``parsed/status=valid`` (typed rows) and
+    ``parsed/status=malformed`` (quarantined lines with their reason)."""
+    rows, _ = split_export(read_lines(spark, input_path, fmt), f"{output_dir}/parsed")
+    return rows
+
+
 def _export_summary(rows: DataFrame, min_year: int | None = None) -> DataFrame:
     """Ticker-year measures of export rows; no listing is joined, so the
     name is the smallest one among the ticker-year's rows."""
@@ -106,6 +134,8 @@ def time_jobs(spark: SparkSession, stock: DataFrame, output_dir: str) -> list[tu
 
 __all__ = [
     "JOB_NAMES",
+    "load_stock_lines_job",
+    "prepare_stock_data_job",
     "prepare_stock_data",
     "read_lines",
     "run_jobs_on_stock",
@@ -127,18 +157,14 @@ def run_all_jobs(
     scratch, without it every output is replaced. Returns (job, rows).
     """
     from stockpile import storage
-    from stockpile.sources.sinks import publish, unpublish, write_delimited
+    from stockpile.sources.sinks import publish, unpublish
 
     if not resume:
         for job in JOB_NAMES + ("prepare",):
             storage.remove_own(spark, f"{output_dir}/_done/{job}")
     done = set(storage.list_names(spark, f"{output_dir}/_done"))
     if "prepare" not in done:
-        prices = spark.read.parquet(prices_path)
-        listings = spark.read.parquet(listings_path)
-        stock = prepare_stock_data(prices, listings, held_out_path=f"{output_dir}/held_out_listings")
-        write_parquet(stock, f"{output_dir}/stock_data/parquet")
-        write_delimited(spark.read.parquet(f"{output_dir}/stock_data/parquet"), f"{output_dir}/stock_data/text")
+        prepare_stock_data_job(spark, prices_path, listings_path, output_dir)
         storage.write_text_file(spark, f"{output_dir}/_done/prepare", "done")
     stock = spark.read.parquet(f"{output_dir}/stock_data/parquet")
     stock.createOrReplaceTempView("stock_data")

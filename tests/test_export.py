@@ -66,3 +66,20 @@ def test_rules_one_by_one(spark):
     assert quoted.name == 'Acme; "The" Co' and quoted.sector is None and quoted.industry is None
     assert got[15].sector is None and got[15].industry is None
     assert got[17].industry == "Chips"
+
+
+def test_prepare_job_text_reads_back(spark, odd):
+    from stockpile import storage
+    from stockpile.operators.prepare import prepare_stock_data
+    from stockpile.plans.jobs import prepare_stock_data_job
+    from stockpile.sources import read_listings, read_prices
+    from stockpile.sources.tables import table_path
+
+    out = storage.fresh_dir(spark, "test-prepare-job")
+    back = prepare_stock_data_job(spark, table_path(odd, "daily_prices"), table_path(odd, "listings"), out)
+    want = prepare_stock_data(read_prices(spark, odd), read_listings(spark, odd))
+    assert sorted(map(tuple, back.collect()), key=repr) == sorted(map(tuple, want.collect()), key=repr)
+    held = spark.read.parquet(f"{out}/held_out_listings")
+    assert held.count() > 0 and set(held.columns) >= {"ticker", "listings"}
+    text = spark.read.text(f"{out}/stock_data/text")
+    assert text.where(text.value.startswith("ticker;open;close")).count() >= 1
