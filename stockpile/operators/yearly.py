@@ -1,9 +1,11 @@
 """Job 1: each stock's statistics per calendar year.
 
-Built on the ticker-year summary, so the daily rows are read and shuffled
-once. The per-day annotation joins the summary back to the daily rows by
-``(ticker, year)``: a join, unlike a window over the daily rows, lets
-adaptive execution split a ticker-year that holds a large share of the rows.
+Built on the ticker-year summary, so the daily rows are read once and only
+partial aggregates are shuffled. The per-day annotation joins the summary
+back to the daily rows by ``(ticker, year)``: broadcast while the summary is
+within a checked size, otherwise a shuffle join, which, unlike a window over
+the daily rows, lets adaptive execution split a ticker-year that holds a
+large share of the rows.
 """
 
 from __future__ import annotations
@@ -100,15 +102,34 @@ def collapse_annotated(annotated: DataFrame) -> DataFrame:
     )
 
 
-def daily_with_year_stats(prices: DataFrame, listings: DataFrame, method: str = "join") -> DataFrame:
+# Ticker-years broadcast to every task at most. The broadcast rows hold a
+# ticker, a year and five numbers (about 64 bytes), so the cap keeps the
+# broadcast near 64 MB; the table grows with stocks times years of history,
+# not with the number of daily rows.
+MAX_BROADCAST_TICKER_YEARS = 1_000_000
+
+
+def daily_with_year_stats(
+    prices: DataFrame,
+    listings: DataFrame,
+    method: str = "join",
+    max_broadcast_rows: int = MAX_BROADCAST_TICKER_YEARS,
+) -> DataFrame:
     """Every stock-data row with its ticker's whole-year first and last close,
-    lowest low, highest high and mean volume (``method='window'`` uses
-    window functions instead of joining the summary back)."""
+    lowest low, highest high and mean volume.
+
+    The ticker-year values are written once as a reliable checkpoint and
+    counted. Up to ``max_broadcast_rows`` rows they are broadcast, so the
+    daily rows are annotated where they are read and never shuffled; beyond
+    that both sides are shuffled by ticker and year, and adaptive execution
+    splits an oversized ticker-year. ``method='window'`` uses window
+    functions over each ticker-year instead.
+    """
     from stockpile.operators.prepare import prepare_stock_data
 
+    stock = prepare_stock_data(prices, listings)
     if method == "window":
-        return annotate_with_windows(prepare_stock_data(prices, listings))
-
+        return annotate_with_windows(stock)
     year_values = listed_summary(prices, listings).select(
         "ticker",
         "year",
@@ -117,8 +138,10 @@ def daily_with_year_stats(prices: DataFrame, listings: DataFrame, method: str =
         F.col("min_price").alias("year_min_price"),
         F.col("max_price").alias("year_max_price"),
         F.col("avg_volume").alias("year_avg_volume"),
-    )
-    daily = prepare_stock_data(prices, listings).withColumn("year", year_of("date"))
+    ).checkpoint()
+    if year_values.count() <= max_broadcast_rows:
+        year_values = F.broadcast(year_values)
+    daily = stock.withColumn("year", year_of("date"))
     return daily.join(year_values, ["ticker", "year"], "inner").select(*ANNOTATION_COLUMNS)
 
 

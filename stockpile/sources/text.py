@@ -52,3 +52,16 @@ def read_delimited(spark: SparkSession, path: str, sep: str = ";", infer: bool =
 
 
 __all__ = ["read_delimited", "read_listings_csv", "read_prices_csv"]
+
+
+# What the comma-separated round trips must give back, as DuckDB SQL over the
+# original tables: the prices unchanged, and the listings with empty and
+# 'N/A' classifications read as NULL.
+PRICES_CSV_ROUNDTRIP_SQL = "SELECT * FROM daily_prices"
+
+LISTINGS_CSV_ROUNDTRIP_SQL = r"""
+SELECT ticker, exchange, name,
+  CASE WHEN regexp_matches(sector, '^\s*([nN]/[aA])?\s*$') THEN NULL ELSE sector END AS sector,
+  CASE WHEN regexp_matches(industry, '^\s*([nN]/[aA])?\s*$') THEN NULL ELSE industry END AS industry
+FROM listings
+"""

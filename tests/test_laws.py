@@ -64,3 +64,10 @@ def test_pct_change_on_zero(spark):
     got = [r[0] for r in df.select(pct_change("a", "b", on_zero=0.0)).collect()]
     assert got == [0.0, 50.0, None]
     assert [r[0] for r in df.select(pct_change("a", "b")).collect()] == [None, 50.0, None]
+
+
+def test_annotation_without_broadcast_is_the_same(spark, odd):
+    p, l = _pl(spark, odd)
+    assert rows_of_spark(yearly.daily_with_year_stats(p, l, max_broadcast_rows=0)) == rows_of_spark(
+        yearly.daily_with_year_stats(p, l)
+    )
