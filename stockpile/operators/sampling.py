@@ -3,7 +3,9 @@
 Every input row gets a pseudo-random 64-bit key from the seed, its values
 and its occurrence number among identical rows (identical rows are counted
 once by a grouping, then numbered), so the key does not depend on row
-order or partitioning. Rows are then given a dense index in key order
+order or partitioning. A row repeated more than ``CHUNK_ROWS`` times is
+numbered in chunks of occurrence ranges that are hashed across tasks, so
+one heavily repeated row never lands in a single task. Rows are then given a dense index in key order
 without a global sort: keys fall into buckets of about a million rows,
 each bucket is ranked on its own, and a small table of bucket sizes gives
 each bucket's offset.
@@ -22,19 +24,44 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 BUCKET_ROWS = 1_000_000
+CHUNK_ROWS = 100_000
+
+
+def _occurrences(counted: DataFrame, cols: list, chunk_rows: int) -> DataFrame:
+    """One row per copy, numbered 1..count within each distinct row.
+
+    Distinct rows with at most ``chunk_rows`` copies are numbered where they
+    were counted. Larger groups become one row per chunk of ``chunk_rows``
+    occurrence numbers; the chunks are hash-partitioned (an explicit count,
+    which adaptive execution keeps) before each is expanded in its own task.
+    """
+    c = F.col("_c")
+    one = F.lit(1).cast("long")
+    small = counted.where(c <= chunk_rows).select(*cols, F.explode(F.sequence(one, c)).alias("_occ"))
+    size = F.lit(chunk_rows).cast("long")
+    chunks = counted.where(c > chunk_rows).select(
+        *cols, c, F.explode(F.sequence(F.lit(0).cast("long"), F.floor((c - 1) / size))).alias("_j")
+    )
+    spark = counted.sparkSession
+    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    first = F.col("_j") * size + 1
+    big = chunks.repartition(tasks, F.col("_j"), *cols).select(
+        *cols, F.explode(F.sequence(first, F.least(c, first + size - 1))).alias("_occ")
+    )
+    return small.unionByName(big)
 
 
-def _keyed(df: DataFrame, seed: int) -> DataFrame:
+def _keyed(df: DataFrame, seed: int, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
     cols = [F.col(f"`{c}`") for c in df.columns]
     counted = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_c"))
-    rows = counted.select(*cols, F.explode(F.sequence(F.lit(1).cast("long"), F.col("_c"))).alias("_occ"))
+    rows = _occurrences(counted, cols, chunk_rows)
     return rows.withColumn("_key", F.xxhash64(F.lit(seed), *cols, F.col("_occ")))
 
 
-def indexed(df: DataFrame, seed: int, n_rows: int) -> DataFrame:
+def indexed(df: DataFrame, seed: int, n_rows: int, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
     """Rows of ``df`` with ``_idx`` from 0 to ``n_rows - 1`` in seeded-key order."""
     buckets = max(1, math.ceil(n_rows / BUCKET_ROWS))
-    rows = _keyed(df, seed).withColumn("_b", F.pmod(F.col("_key"), F.lit(buckets)))
+    rows = _keyed(df, seed, chunk_rows).withColumn("_b", F.pmod(F.col("_key"), F.lit(buckets)))
     sizes = rows.groupBy("_b").agg(F.count(F.lit(1)).alias("_size"))
     before = Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("_b", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_off"))

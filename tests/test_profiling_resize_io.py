@@ -67,6 +67,24 @@ def test_resize_exact_and_stable(spark, odd, factor):
     assert _multiset(sampling.resize_dataset(stock, factor, seed=4)) != ma
 
 
+def test_repeated_row_is_indexed_in_chunks(spark):
+    rows = [("HOT", 1.5, None)] * 250 + [("A", 2.0, 7), ("B", None, None), ("B", None, None), (None, 0.0, 1)]
+    df = spark.createDataFrame(rows, "ticker string, close double, volume bigint")
+    n = len(rows)
+
+    def index(chunk_rows):
+        got = sampling.indexed(df, seed=5, n_rows=n, chunk_rows=chunk_rows)
+        return sorted((tuple(r) for r in got.select(*df.columns, "_occ", "_idx").collect()), key=repr)
+
+    chunked, whole = index(7), index(10**6)
+    assert chunked == whole
+    assert sorted(r[-1] for r in chunked) == list(range(n))
+    assert sorted(r[-2] for r in chunked if r[0] == "HOT") == list(range(1, 251))
+    resized = sampling.upsample(df, 2 * n, seed=5)
+    assert resized.count() == 2 * n
+    assert set(map(tuple, resized.collect())) <= set(rows)
+
+
 def test_resize_nine_rows(spark, sf001):
     nine = _stock(spark, sf001).orderBy("ticker", "date").limit(9)
     assert [sampling.resize_dataset(nine, f, 1).count() for f in (0.5, 1.5, 2.0)] == [4, 13, 18]
