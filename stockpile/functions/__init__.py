@@ -5,7 +5,8 @@ from stockpile.functions.expressions import (
     no_negative_zero,
     pct_change,
     rounded,
+    within_years,
     year_of,
 )
 
-__all__ = ["missing_word_to_null", "no_negative_zero", "pct_change", "rounded", "year_of"]
+__all__ = ["missing_word_to_null", "no_negative_zero", "pct_change", "rounded", "within_years", "year_of"]

@@ -48,3 +48,13 @@ def missing_word_to_null(x: Column | str) -> Column:
 def year_of(date: Column | str) -> Column:
     """Calendar year of a date as an integer."""
     return F.year(_col(date)).cast("int")
+
+
+def within_years(date: Column | str, years: list[int]) -> Column:
+    """True when the date falls in one of the calendar ``years``, written as
+    date ranges so that Parquet scans can skip row groups outside them."""
+    d = _col(date)
+    cond = F.lit(False)
+    for y in sorted(set(years)):
+        cond = cond | ((d >= F.lit(f"{y:04d}-01-01").cast("date")) & (d < F.lit(f"{y + 1:04d}-01-01").cast("date")))
+    return cond

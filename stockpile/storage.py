@@ -11,6 +11,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -128,3 +129,51 @@ class VersionedOutputs:
         for name, df in tables.items():
             self.write(name, version, df)
         self.commit(version)
+
+
+class ChangeLog:
+    """Tables kept current by batches that each write only the rows they change.
+
+    Batch ``n`` of table ``t`` lives in ``<base>/<t>/batch=<n>``, and
+    ``<base>/_current`` names the last complete batch. A table is, per key,
+    the row of the newest batch up to the current one. Writing costs the
+    size of the batch, not of the table; rewriting a batch replaces its
+    folder, so a batch replayed after a stop repeats the same writes, and a
+    batch that never committed is not read. Every batch folder holds at
+    least one file with the schema, even when the batch changed no rows.
+    """
+
+    def __init__(self, spark: SparkSession, base: str):
+        self.spark = spark
+        self.base = base.rstrip("/")
+
+    def current(self) -> int | None:
+        text = read_text_file(self.spark, f"{self.base}/_current")
+        return int(text.strip()) if text else None
+
+    def write(self, table: str, batch: int, df) -> None:
+        """Write the rows batch ``batch`` changes in ``table``."""
+        df.write.mode("overwrite").parquet(f"{self.base}/{table}/batch={batch}")
+
+    def rows_of(self, table: str, batch: int):
+        """The rows batch ``batch`` wrote to ``table``, as written."""
+        return self.spark.read.parquet(f"{self.base}/{table}/batch={batch}")
+
+    def commit(self, batch: int) -> None:
+        """Make ``batch`` the newest readable one, once all its tables are written."""
+        write_text_file(self.spark, f"{self.base}/_current", str(batch))
+
+    def read(self, table: str, keys: list[str], where=None, batch: int | None = None):
+        """The table as of ``batch`` (default: the current one): for each key,
+        its row from the newest batch. ``where`` filters rows before that
+        choice and reaches the Parquet scan."""
+        last = self.current() if batch is None else batch
+        if last is None:
+            raise FileNotFoundError(f"no committed batch under {self.base}")
+        root = f"{self.base}/{table}"
+        rows = self.spark.read.option("basePath", root).parquet(root).where(F.col("batch") <= last)
+        if where is not None:
+            rows = rows.where(where)
+        values = [c for c in rows.columns if c not in keys and c != "batch"]
+        newest = F.max(F.struct(F.col("batch").alias("_batch"), *[F.col(c) for c in values])).alias("_row")
+        return rows.groupBy(*keys).agg(newest).select(*keys, *[F.col(f"_row.{c}").alias(c) for c in values])

@@ -4,9 +4,11 @@ The feed is read as a file stream with a declared schema. Re-sent records
 are removed by streaming deduplication on ``feed_id`` and the standing bar
 of each stock-day is kept by a streaming aggregation whose state lives in
 the checkpoint, so a restart resumes exactly where it stopped. Each
-micro-batch emits the stock-days it changed; ``foreachBatch`` upserts them
-into the published tables as a new version, numbered by the batch, so a
-replayed batch rewrites the same version and never counts a record twice.
+micro-batch emits the stock-days it changed; ``foreachBatch`` writes just
+those rows to a change log (:class:`stockpile.storage.ChangeLog`) under the
+batch's number, so each batch costs what it changed, a replayed batch
+rewrites the same folder, and no record is counted twice. The standing
+table is the newest row per stock-day in the log.
 """
 
 from __future__ import annotations
@@ -14,12 +16,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockpile.functions import year_of
+from stockpile.functions import within_years, year_of
 from stockpile.operators.feed import BAR_FIELDS, PRICE_COLUMNS, merge_bars
 from stockpile.operators.summary import listed_summary
-from stockpile.operators.yearly import yearly_stats_from_summary
+from stockpile.operators.yearly import STATS_COLUMNS, yearly_stats_from_summary
 from stockpile.schemas import PRICE_FEED
-from stockpile.storage import VersionedOutputs
+from stockpile.storage import ChangeLog
 
 STANDING_COLUMNS = ["ticker", "date", "feed_id", *BAR_FIELDS, "received_at", "versions"]
 
@@ -51,28 +53,30 @@ def _empty_standing(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame([], schema)
 
 
-def _upsert(old: DataFrame, changed: DataFrame, keys: list[str]) -> DataFrame:
-    kept = old.join(changed.select(*keys), keys, "left_anti").select(*old.columns)
-    return kept.unionByName(changed)
+def _with_log(spark: SparkSession, out_base: str, first: dict) -> ChangeLog:
+    log = ChangeLog(spark, out_base)
+    if log.current() is None:
+        for table, df in first.items():
+            log.write(table, 0, df)
+        log.commit(0)
+    return log
 
 
 def settle_feed(
     spark: SparkSession, source: str, out_base: str, checkpoint: str, max_files: int = 1
 ) -> DataFrame:
     """Run the feed stream over everything available and return the standing bars."""
-    outputs = VersionedOutputs(spark, out_base)
-    if outputs.current() is None:
-        outputs.publish(0, {"standing": _empty_standing(spark)})
+    log = _with_log(spark, out_base, {"standing": _empty_standing(spark)})
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        version = batch_id + 1
-        if outputs.current() >= version:
+        n = batch_id + 1
+        if log.current() >= n:
             return
-        changed = batch.select(*STANDING_COLUMNS)
-        outputs.publish(version, {"standing": _upsert(outputs.read("standing"), changed, ["ticker", "date"])})
+        log.write("standing", n, batch.select(*STANDING_COLUMNS))
+        log.commit(n)
 
     _run(standing_bar_updates(spark, source, max_files), apply, checkpoint)
-    return outputs.read("standing")
+    return log.read("standing", ["ticker", "date"]).select(*STANDING_COLUMNS)
 
 
 def stream_yearly_stats(
@@ -86,35 +90,42 @@ def stream_yearly_stats(
 ) -> DataFrame:
     """Job 1 kept current while the feed streams in.
 
-    Version 0 is job 1 on the history. Each batch recomputes only the
-    stock-years holding a changed bar: their history rows, less the days the
-    feed restates, plus every standing bar of those stock-years.
+    Batch 0 is job 1 on the history. Each later batch recomputes only the
+    stock-years holding a changed bar, from their history rows less the days
+    the feed restates plus every standing bar of those stock-years, and
+    writes just those statistics. Reads of the history and of the standing
+    bars are limited to the touched calendar years (a list no longer than
+    the calendar) before the ticker-years are matched.
     """
-    outputs = VersionedOutputs(spark, out_base)
-    if outputs.current() is None:
-        outputs.write("standing", 0, _empty_standing(spark))
-        outputs.write("stats", 0, yearly_stats_from_summary(listed_summary(prices, listings)))
-        outputs.commit(0)
+    first = {
+        "standing": _empty_standing(spark),
+        "stats": yearly_stats_from_summary(listed_summary(prices, listings)),
+    }
+    log = _with_log(spark, out_base, first)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        version = batch_id + 1
-        if outputs.current() >= version:
+        n = batch_id + 1
+        if log.current() >= n:
             return
-        changed = batch.select(*STANDING_COLUMNS)
-        outputs.write("standing", version, _upsert(outputs.read("standing"), changed, ["ticker", "date"]))
-        standing = outputs.read("standing", version)
+        log.write("standing", n, batch.select(*STANDING_COLUMNS))
+        changed = log.rows_of("standing", n)
         touched = changed.select("ticker", year_of("date").alias("year")).distinct()
-        bars = standing.withColumn("year", year_of("date")).join(touched, ["ticker", "year"], "left_semi")
-        history = prices.withColumn("year", year_of("date")).join(touched, ["ticker", "year"], "left_semi")
+        years = [r.year for r in touched.select("year").distinct().collect()]
+        in_years = within_years("date", years)
+        bars = (
+            log.read("standing", ["ticker", "date"], where=in_years, batch=n)
+            .withColumn("year", year_of("date"))
+            .join(touched, ["ticker", "year"], "left_semi")
+        )
+        history = prices.where(in_years).withColumn("year", year_of("date")).join(
+            touched, ["ticker", "year"], "left_semi"
+        )
         rows = merge_bars(history.select(*PRICE_COLUMNS), bars)
-        fresh = yearly_stats_from_summary(listed_summary(rows, listings))
-        old = outputs.read("stats")
-        stats = old.join(touched, ["ticker", "year"], "left_anti").select(*old.columns).unionByName(fresh)
-        outputs.write("stats", version, stats)
-        outputs.commit(version)
+        log.write("stats", n, yearly_stats_from_summary(listed_summary(rows, listings)))
+        log.commit(n)
 
     _run(standing_bar_updates(spark, source, max_files), apply, checkpoint)
-    return outputs.read("stats")
+    return log.read("stats", ["ticker", "year"]).select(*STATS_COLUMNS)
 
 
 def _run(updates: DataFrame, apply, checkpoint: str) -> None:

@@ -85,3 +85,22 @@ def test_refresh_equals_recompute(spark, request, which):
     assert_same(refresh.refresh_industry_report(spark, *args, base), con, refresh.REFRESH_INDUSTRY_REPORT_SQL)
     base = storage.fresh_dir(spark, "test-refresh-trends")
     assert_same(refresh.refresh_shared_trends(spark, *args, base), con, refresh.REFRESH_SHARED_TRENDS_SQL)
+
+
+def test_change_log_keeps_newest_committed_row(spark):
+    log = storage.ChangeLog(spark, storage.fresh_dir(spark, "test-change-log"))
+    schema = "k string, d date, v double"
+    day = dt.date(2018, 1, 2)
+    log.write("t", 0, spark.createDataFrame([("a", day, 1.0), ("b", day, 2.0)], schema))
+    log.commit(0)
+    log.write("t", 1, spark.createDataFrame([("a", day, 9.0)], schema))
+    # A replay of batch 1 replaces what its first attempt wrote.
+    log.write("t", 1, spark.createDataFrame([("a", day, None), ("c", day, 3.0)], schema))
+    log.commit(1)
+    log.write("t", 2, spark.createDataFrame([("b", day, 7.0)], schema))
+    got = sorted(tuple(r) for r in log.read("t", ["k", "d"]).collect())
+    assert got == [("a", day, None), ("b", day, 2.0), ("c", day, 3.0)]
+    assert sorted(tuple(r) for r in log.read("t", ["k", "d"], batch=0).collect()) == [("a", day, 1.0), ("b", day, 2.0)]
+    log.write("t", 3, spark.createDataFrame([], schema))
+    log.commit(3)
+    assert log.read("t", ["k", "d"], where=F.col("k") == "b").collect()[0].v == 7.0
