@@ -2,8 +2,8 @@
 
 Files are read as a stream, each whole inside one micro-batch; the file
 source's log in the checkpoint remembers which files were taken, so a
-restart neither repeats nor skips one. Every batch is parsed and its typed
-rows appended as ``rows/batch=<id>``, its malformed lines as
+restart neither repeats nor skips one. Every batch is parsed once and its
+typed rows appended as ``rows/batch=<id>``, its malformed lines as
 ``quarantine/batch=<id>``; a replayed batch replaces its own folders, so it
 leaves one copy.
 """
@@ -23,9 +23,14 @@ def ingest_stock_lines(
     stream = spark.readStream.schema(STOCK_LINES).option("maxFilesPerTrigger", max_files).parquet(source)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        parsed = parse_export(batch)
-        valid_rows(parsed).write.mode("overwrite").parquet(f"{out_base}/rows/batch={batch_id}")
-        quarantined(parsed).write.mode("overwrite").parquet(f"{out_base}/quarantine/batch={batch_id}")
+        # Both outputs come from one parse of the batch; a lost cached block
+        # is recomputed from the batch's files.
+        parsed = parse_export(batch).persist()
+        try:
+            valid_rows(parsed).write.mode("overwrite").parquet(f"{out_base}/rows/batch={batch_id}")
+            quarantined(parsed).write.mode("overwrite").parquet(f"{out_base}/quarantine/batch={batch_id}")
+        finally:
+            parsed.unpersist()
 
     query = (
         stream.writeStream.foreachBatch(apply)
