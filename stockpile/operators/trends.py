@@ -214,13 +214,17 @@ def shared_trend_runs_from_changes(
         .where(F.col("_n") >= min_members)
         .select("members", "s", "e", "span_changes")
     )
-    # (members, s - 1, e) is a candidate exactly when the previous start of the
-    # same members and end is s - 1; likewise for (members, s, e + 1).
-    same_end = Window.partitionBy("members", "e").orderBy("s")
-    same_start = Window.partitionBy("members", "s").orderBy("e")
+    # (members, s - 1, e) is a candidate exactly when, in (e, s) order within the
+    # members, the previous candidate has the same end and starts at s - 1;
+    # likewise (members, s, e + 1) is the next one in (s, e) order. Both
+    # windows share one partitioning by members, so one shuffle serves them.
+    by_end = Window.partitionBy("members").orderBy("e", "s")
+    by_start = Window.partitionBy("members").orderBy("s", "e")
+    left = (F.lag("e").over(by_end) == F.col("e")) & (F.lag("s").over(by_end) == F.col("s") - 1)
+    right = (F.lead("s").over(by_start) == F.col("s")) & (F.lead("e").over(by_start) == F.col("e") + 1)
     kept = (
-        candidates.withColumn("_left", F.lag("s").over(same_end) == F.col("s") - 1)
-        .withColumn("_right", F.lead("e").over(same_start) == F.col("e") + 1)
+        candidates.withColumn("_left", left)
+        .withColumn("_right", right)
         .where(~F.coalesce(F.col("_left"), F.lit(False)) & ~F.coalesce(F.col("_right"), F.lit(False)))
     )
     return kept.select(
