@@ -114,3 +114,38 @@ def test_shared_trends_job_matches_plain_python(spark, request, which):
     )
     assert got == want
     assert len(spark.read.text(f"{out}/report").collect()) >= len(want)
+
+
+def _profile(rows, names, text_columns):
+    out = []
+    for i, name in enumerate(names):
+        values = [r[i] for r in rows]
+        present = [v for v in values if v is not None]
+        lengths = [len(v) for v in present] if name in text_columns else []
+        out.append((
+            name,
+            len(values),
+            len(values) - len(present),
+            len(set(present)),
+            min(lengths) if lengths else None,
+            sum(lengths) / len(lengths) if lengths else None,
+            max(lengths) if lengths else None,
+        ))
+    return sorted(out)
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_export_profile_matches_plain_python(spark, request, which):
+    from stockpile.plans import folder as q
+    from tests.export_oracle import HEADER
+
+    folder = request.getfixturevalue(which)
+    names = HEADER.split(";")
+    text = {"ticker", "exchange", "name", "sector", "industry"}
+    want = _profile(_valid_rows(spark.read.parquet(f"{folder}/stock_lines.parquet")), names, text)
+    got = sorted(
+        (r.column_name, r.rows, r.missing, r.distinct_values, r.min_length, r.mean_length, r.max_length)
+        for r in q.profile_stock_data(spark, folder).collect()
+    )
+    assert [g[:5] + g[6:] for g in got] == [w[:5] + w[6:] for w in want]
+    assert all(_close(g[5], w[5]) for g, w in zip(got, want))
