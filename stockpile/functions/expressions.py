@@ -56,5 +56,6 @@ def within_years(date: Column | str, years: list[int]) -> Column:
     d = _col(date)
     cond = F.lit(False)
     for y in sorted(set(years)):
-        cond = cond | ((d >= F.lit(f"{y:04d}-01-01").cast("date")) & (d < F.lit(f"{y + 1:04d}-01-01").cast("date")))
+        start, end = F.lit(f"{y:04d}-01-01").cast("date"), F.lit(f"{y + 1:04d}-01-01").cast("date")
+        cond = cond | ((d >= start) & (d < end))
     return cond

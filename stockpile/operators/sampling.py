@@ -5,10 +5,10 @@ and its occurrence number among identical rows (identical rows are counted
 once by a grouping, then numbered), so the key does not depend on row
 order or partitioning. A row repeated more than ``CHUNK_ROWS`` times is
 numbered in chunks of occurrence ranges that are hashed across tasks, so
-one heavily repeated row never lands in a single task. Rows are then given a dense index in key order
-without a global sort: keys fall into buckets of about a million rows,
-each bucket is ranked on its own, and a small table of bucket sizes gives
-each bucket's offset.
+one heavily repeated row never lands in a single task. Rows are then given
+a dense index in key order without a global sort: keys fall into buckets of
+about a million rows, each bucket is ranked on its own, and a small table
+of bucket sizes gives each bucket's offset.
 
 Shrinking keeps the rows whose index is below ``n``: a uniform sample
 without replacement. Growing draws ``n`` indices uniformly with
