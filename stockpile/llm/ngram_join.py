@@ -138,8 +138,14 @@ def _alike_counts(block: pd.DataFrame, percent: int) -> np.ndarray:
     sizes = block["size"].to_numpy()
 
     def near(i: int, others: np.ndarray) -> np.ndarray:
-        differ = np.abs(counts[others] - counts[i]).sum(axis=1, dtype=np.int64)
-        return (100 + percent) * differ <= (100 - percent) * (sizes[others] + sizes[i])
+        allowed = (100 - percent) * (sizes[others] + sizes[i]) // (100 + percent)
+        left = np.flatnonzero(np.abs(sizes[others] - sizes[i]) <= allowed)
+        for groups in (slice(0, COLUMN_GROUPS // 8), slice(0, COLUMN_GROUPS)):
+            differ = np.abs(counts[others[left], groups] - counts[i, groups]).sum(axis=1, dtype=np.int64)
+            left = left[differ <= allowed[left]]
+        found = np.zeros(len(others), bool)
+        found[left] = True
+        return found
 
     return grow(len(block), near)
 

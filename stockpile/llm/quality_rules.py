@@ -71,7 +71,7 @@ def measure_text(text: str) -> tuple:
     )
 
 
-def _transformed() -> dict[str, Column]:
+def transformed() -> dict[str, Column]:
     """Statistics whose spread doesn't grow with their size: a logarithm and square roots of shares."""
     share = lambda part, whole: F.sqrt(F.col(part) / F.greatest(F.col(whole), F.lit(1)))
     return {
@@ -146,7 +146,7 @@ def judge_documents(docs: DataFrame) -> DataFrame:
     rows = written(
         measured.withColumns(
             {
-                **_transformed(),
+                **transformed(),
                 "base_failed": failed,
                 "own": F.to_json(F.struct("lang", "source")),
                 "pooled": F.to_json(F.struct("lang")),
