@@ -21,10 +21,11 @@ A block only returns to which of its documents each is connected, never pairs.
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Callable, Iterator
+from hashlib import blake2b
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -87,8 +88,6 @@ def _in_order(ngrams: np.ndarray, common: np.ndarray) -> np.ndarray:
 
 def _rows(docs: DataFrame, words: int, percent: int, common: np.ndarray) -> DataFrame:
     """Per document: set size, a digest of the set, its first n-grams and its counts per column group."""
-    from hashlib import blake2b
-
     shared = docs.sparkSession.sparkContext.broadcast(common)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -132,10 +131,9 @@ def grow(n: int, near: Callable[[int, np.ndarray], np.ndarray]) -> np.ndarray:
     return root
 
 
-def _alike_counts(block: pd.DataFrame, percent: int) -> np.ndarray:
+def _alike_counts(sizes: np.ndarray, values: list[bytes], percent: int) -> np.ndarray:
     """Components of documents that could link, judged by their counts per column group."""
-    counts = np.frombuffer(b"".join(block["counts"]), np.uint8).reshape(-1, COLUMN_GROUPS).astype(np.int16)
-    sizes = block["size"].to_numpy()
+    counts = np.frombuffer(b"".join(values), np.uint8).reshape(-1, COLUMN_GROUPS).astype(np.int16)
 
     def near(i: int, others: np.ndarray) -> np.ndarray:
         allowed = (100 - percent) * (sizes[others] + sizes[i]) // (100 + percent)
@@ -147,16 +145,15 @@ def _alike_counts(block: pd.DataFrame, percent: int) -> np.ndarray:
         found[left] = True
         return found
 
-    return grow(len(block), near)
+    return grow(len(sizes), near)
 
 
-def _overlapping(block: pd.DataFrame, percent: int) -> np.ndarray:
+def _overlapping(sizes: np.ndarray, values: list[bytes], percent: int) -> np.ndarray:
     """Components of documents that link, by the product of their incidence rows."""
-    sizes = block["size"].to_numpy()
-    columns = np.unique(np.frombuffer(b"".join(block["ngrams"]), np.uint64), return_inverse=True)[1]
+    columns = np.unique(np.frombuffer(b"".join(values), np.uint64), return_inverse=True)[1]
     ends = np.cumsum(sizes)
     rows = np.split(columns, ends[:-1])
-    held = {"rows": np.arange(len(block)), "columns": columns, "starts": ends - sizes}
+    held = {"rows": np.arange(len(sizes)), "columns": columns, "starts": ends - sizes}
     marked = np.zeros(int(columns.max()) + 1, bool)
 
     def near(i: int, others: np.ndarray) -> np.ndarray:
@@ -169,33 +166,60 @@ def _overlapping(block: pd.DataFrame, percent: int) -> np.ndarray:
         shared = counts[np.searchsorted(held["rows"], others)]
         return 100 * shared >= percent * (sizes[others] + sizes[i] - shared)
 
-    return grow(len(block), near)
+    return grow(len(sizes), near)
+
 
+def _links(rows: DataFrame, weight: str, most: int, find: Callable, percent: int) -> DataFrame:
+    """Links (a, b) among the rows of each ``gathered`` key, found in blocks of at most two parts of ``most`` weight.
 
-def _links(rows: DataFrame, key: str, weight: str, most: int, find: Callable, percent: int) -> DataFrame:
-    """Links (a, b) among the rows of each key, found in blocks of at most two parts of ``most`` weight."""
-    totals = rows.groupBy(key).agg(F.ceil(F.sum(weight) / most).alias("parts"), F.count("*").alias("n"))
+    Rows are (gathered, doc_id, size, value); ``find`` takes the sizes and
+    values of a block and returns each row's component.
+    """
+    totals = rows.groupBy("gathered").agg(F.ceil(F.sum(weight) / most).alias("parts"), F.count("*").alias("n"))
     totals = totals.where("n > 1").drop("n")
     part = F.pmod(F.xxhash64("doc_id"), F.col("parts"))
     others = F.filter(F.sequence(F.lit(0).cast("bigint"), F.col("parts") - 1), lambda p: p != F.col("part"))
-    pairs = F.transform(others, lambda p: F.struct(F.least(p, "part").alias("i"), F.greatest(p, "part").alias("j")))
-    whole = F.array(F.struct(F.lit(0).cast("bigint").alias("i"), F.lit(0).cast("bigint").alias("j")))
-    dealt = rows.join(totals, key).withColumn("part", part)
+    pairs = F.transform(others, lambda p: F.least(p, "part") * F.col("parts") + F.greatest(p, "part"))
+    whole = F.array(F.lit(0).cast("bigint"))
+    dealt = rows.join(totals, "gathered").withColumn("part", part)
     dealt = dealt.withColumn("block", F.explode(F.when(F.col("parts") == 1, whole).otherwise(pairs)))
-
-    def link(block: pd.DataFrame) -> pd.DataFrame:
-        block = block.sort_values("doc_id", ignore_index=True)
-        found = pd.DataFrame({"a": block["doc_id"], "b": block["doc_id"].to_numpy()[find(block, percent)]})
-        return found[found["a"] != found["b"]]
-
-    return dealt.drop("part", "parts").groupBy(key, "block").applyInPandas(link, "a bigint, b bigint")
+    keys = ["gathered", "block"]
+    dealt = dealt.select(*keys, "doc_id", "size", "value").repartition(*keys).sortWithinPartitions(*keys, "doc_id")
+
+    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Blocks follow one another; the last of a batch may go on in the next one."""
+        held = None
+        for batch in itertools.chain(batches, [None]):
+            given = [b for b in (held, batch) if b is not None and b.num_rows]
+            if not given:
+                continue
+            table = pa.Table.from_batches(given).combine_chunks()
+            gathered, block, ids, sizes = (table.column(i).to_numpy() for i in range(4))
+            change = (gathered[1:] != gathered[:-1]) | (block[1:] != block[:-1])
+            bounds = [0, *(np.flatnonzero(change) + 1).tolist()]
+            if batch is None:
+                bounds.append(len(ids))
+            values = table.column(4).slice(0, bounds[-1]).to_pylist()
+            a, b = [], []
+            for start, end in itertools.pairwise(bounds):
+                if end - start > 1:
+                    own = ids[start:end]
+                    root = own[find(sizes[start:end], values[start:end], percent)]
+                    a.append(own[own != root])
+                    b.append(root[own != root])
+            if a:
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x), pa.int64()) for x in (a, b)], ["a", "b"])
+            held = table.slice(bounds[-1]).combine_chunks().to_batches() if batch is not None else None
+            held = held[0] if held else None
+
+    return dealt.mapInArrow(link, "a bigint, b bigint")
 
 
 def _candidates(rows: DataFrame) -> DataFrame:
     """Documents that share one of their first n-grams, gathered under the smallest doc_id of each such n-gram."""
     firsts = rows.select("doc_id", F.explode("firsts").alias("ngram"))
-    shared = firsts.groupBy("ngram").agg(F.min("doc_id").alias("hub"), F.max("doc_id").alias("last"))
-    return firsts.join(shared.where("hub != last").drop("last"), "ngram").select("hub", "doc_id").distinct()
+    shared = firsts.groupBy("ngram").agg(F.min("doc_id").alias("gathered"), F.max("doc_id").alias("last"))
+    return firsts.join(shared.where("gathered != last").drop("last"), "ngram").select("gathered", "doc_id").distinct()
 
 
 def join_documents(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) -> DataFrame:
@@ -214,9 +238,9 @@ def join_documents(docs: DataFrame, words: int = WORDS, percent: int = PERCENT)
     firsts = classes.select(F.col("first").alias("doc_id"))
     rows = measured.join(small_side(firsts), "doc_id", "left_semi").dropDuplicates(["doc_id"])
 
-    gathered = written(_candidates(rows), "ngram-candidates").join(rows.select("doc_id", "size", "counts"), "doc_id")
-    gathered = gathered.withColumn("one", F.lit(1))
-    families = written(connected(_links(gathered, "hub", "one", PART_DOCUMENTS, _alike_counts, percent)), "families")
+    counted = rows.select("doc_id", "size", F.col("counts").alias("value"), F.lit(1).alias("one"))
+    gathered = written(_candidates(rows), "ngram-candidates").join(counted, "doc_id")
+    families = written(connected(_links(gathered, "one", PART_DOCUMENTS, _alike_counts, percent)), "families")
 
     members = small_side(families.select(F.col("node").alias("doc_id"), "component"))
     texts = docs.select(F.col("doc_id").cast("bigint"), "text").join(members, "doc_id")
@@ -226,12 +250,12 @@ def join_documents(docs: DataFrame, words: int = WORDS, percent: int = PERCENT)
             found = [ngram_set(t.as_py() or "", words) for t in batch.column(1)]
             columns = [batch.column(0), batch.column(2), pa.array([len(s) for s in found], pa.int64())]
             yield pa.RecordBatch.from_arrays(
-                [*columns, pa.array([s.tobytes() for s in found], pa.binary())], ["doc_id", "family", "size", "ngrams"]
+                [*columns, pa.array([s.tobytes() for s in found], pa.binary())], ["doc_id", "gathered", "size", "value"]
             )
 
-    incidence = texts.mapInArrow(sets, "doc_id bigint, family bigint, size bigint, ngrams binary")
+    incidence = texts.mapInArrow(sets, "doc_id bigint, gathered bigint, size bigint, value binary")
     incidence = written(incidence, "incidence")
-    links = connected(_links(incidence, "family", "size", PART_NGRAMS, _overlapping, percent))
+    links = connected(_links(incidence, "size", PART_NGRAMS, _overlapping, percent))
 
     named = classes.join(links, classes["first"] == links["node"], "left").select(
         "size", "digest", F.coalesce("component", "first").alias("component_id")

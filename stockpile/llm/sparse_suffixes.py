@@ -16,9 +16,8 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stockpile.llm.shingles import run_hashes
@@ -98,17 +97,20 @@ def repeated_passages(docs: DataFrame, passage: int = PASSAGE, head: int = HEAD)
         positions = F.broadcast(positions)
     stretches = written(_stretches(texts.join(positions, "doc_id"), passage, head), "stretches")
 
-    def joined(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values("start")
-        apart = rows["start"] > rows["start"].shift() + passage
-        spans = rows.groupby(apart.cumsum()).agg(
-            doc_id=("doc_id", "first"), start_word=("start", "min"), end_word=("start", "max"),
-            first_doc_id=("first_doc_id", "min"),
+    order = Window.partitionBy("doc_id").orderBy("start")
+    apart = F.col("start") > F.lag("start", 1, -passage - 1).over(order) + passage
+    return (
+        _in_several(stretches, "stretch")
+        .withColumn("apart", apart.cast("int"))
+        .withColumn("span", F.sum("apart").over(order))
+        .groupBy("doc_id", "span")
+        .agg(
+            F.min("start").alias("start_word"),
+            (F.max("start") + passage).alias("end_word"),
+            F.min("first_doc_id").alias("first_doc_id"),
         )
-        return spans.assign(end_word=spans["end_word"] + passage)
-
-    fields = "doc_id bigint, start_word bigint, end_word bigint, first_doc_id bigint"
-    return _in_several(stretches, "stretch").groupBy("doc_id").applyInPandas(joined, fields)
+        .drop("span")
+    )
 
 
 def document_passages(spark: SparkSession, folder: str) -> DataFrame:
