@@ -8,6 +8,8 @@ sub-folder and never removes a path it did not create.
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -15,15 +17,22 @@ from pyspark.sql import functions as F
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder of the session; raises if none is set."""
+    """The shared checkpoint folder of the session.
+
+    If none is set, a session that runs in one process takes a temporary
+    folder; on a cluster the machines wouldn't share it, so this raises.
+    """
     root = spark.sparkContext.getCheckpointDir()
     if not root:
         root = spark.conf.get("spark.checkpoint.dir", None)
         if root:
             spark.sparkContext.setCheckpointDir(root)
             root = spark.sparkContext.getCheckpointDir()
+    if not root and re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="checkpoints-"))
+        root = spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set for this session")
+        raise RuntimeError("spark.checkpoint.dir is not set; a cluster needs a folder that all its machines share")
     return root.rstrip("/")
 
 
