@@ -9,9 +9,10 @@ almost all of it from being computed:
 2. Sets that overlap enough share one of their first few n-grams, in any order
    common to all documents; how many follows from the set's size. N-grams that
    many documents hold come last in that order.
-3. Columns fall into 128 groups by hash. The differences between two
-   documents' counts per group add up to no more than the n-grams in which they
-   differ, which discards nearly all pairs that share an n-gram by chance.
+3. Columns fall into groups by hash, more for larger sets. The differences
+   between two documents' counts per group add up to no more than the n-grams in
+   which they differ, which discards nearly all pairs that share an n-gram by
+   chance.
 4. What remains are families of similar documents. In each, overlap counts are
    accumulated row by row of the product. Families beyond a fixed size are
    split, and each pair of parts is a block.
@@ -37,7 +38,9 @@ from stockpile.llm.texts import read_documents, small_side, written
 WORDS = 4
 #: Documents link when 100 * shared >= PERCENT * union.
 PERCENT = 85
-COLUMN_GROUPS = 128
+#: A set's columns fall into 2**bits groups, at least this many and enough to hold few n-grams each.
+LEAST_GROUP_BITS = 7
+NGRAMS_PER_GROUP = 4
 
 #: N-grams counted in at least so many documents are put last, the most common ones at the very end.
 COMMON = 50
@@ -46,7 +49,7 @@ MAX_COMMON = 500_000
 
 #: Documents, and n-grams of documents, that one block holds of each of its two parts.
 PART_DOCUMENTS = 4_000
-PART_NGRAMS = 1_000_000
+PART_NGRAMS = 2_000_000
 
 
 def ngram_set(text: str, words: int) -> np.ndarray:
@@ -96,7 +99,8 @@ def _rows(docs: DataFrame, words: int, percent: int, common: np.ndarray) -> Data
             for text in batch.column(1):
                 ngrams = ngram_set(text.as_py() or "", words)
                 n = len(ngrams)
-                counts = np.bincount((ngrams >> np.uint64(57)).astype(np.int64), minlength=COLUMN_GROUPS)
+                bits = max(LEAST_GROUP_BITS, (n // NGRAMS_PER_GROUP).bit_length())
+                counts = np.bincount((ngrams >> np.uint64(64 - bits)).astype(np.int64), minlength=1 << bits)
                 sizes.append(n)
                 digests.append(blake2b(ngrams.tobytes(), digest_size=16).digest())
                 needed = -(-percent * n // 100)
@@ -132,17 +136,32 @@ def grow(n: int, near: Callable[[int, np.ndarray], np.ndarray]) -> np.ndarray:
 
 
 def _alike_counts(sizes: np.ndarray, values: list[bytes], percent: int) -> np.ndarray:
-    """Components of documents that could link, judged by their counts per column group."""
-    counts = np.frombuffer(b"".join(values), np.uint8).reshape(-1, COLUMN_GROUPS).astype(np.int16)
+    """Components of documents that could link, judged by their counts per column group.
+
+    Sets of nearly equal size have as many groups or twice as many; then the
+    finer counts are added up in pairs.
+    """
+    groups = np.array([len(v) for v in values])
+    tables, places = {}, {}
+    for n in np.unique(groups).tolist():
+        fine, coarse = np.flatnonzero(groups == 2 * n), np.flatnonzero(groups == n)
+        read = lambda rows, width: np.frombuffer(b"".join(values[i] for i in rows), np.uint8).reshape(-1, width)
+        folded = read(fine, 2 * n).astype(np.int16).reshape(-1, n, 2).sum(axis=2, dtype=np.int16)
+        tables[n] = np.concatenate([read(coarse, n).astype(np.int16), folded])
+        places[n] = np.zeros(len(sizes), np.int64)
+        places[n][np.concatenate([coarse, fine])] = np.arange(len(tables[n]))
 
     def near(i: int, others: np.ndarray) -> np.ndarray:
         allowed = (100 - percent) * (sizes[others] + sizes[i]) // (100 + percent)
-        left = np.flatnonzero(np.abs(sizes[others] - sizes[i]) <= allowed)
-        for groups in (slice(0, COLUMN_GROUPS // 8), slice(0, COLUMN_GROUPS)):
-            differ = np.abs(counts[others[left], groups] - counts[i, groups]).sum(axis=1, dtype=np.int64)
-            left = left[differ <= allowed[left]]
+        close = np.abs(sizes[others] - sizes[i]) <= allowed
         found = np.zeros(len(others), bool)
-        found[left] = True
+        common = np.minimum(groups[others], groups[i])
+        for n in np.unique(common[close]).tolist():
+            left, table, place = np.flatnonzero(close & (common == n)), tables[n], places[n]
+            for some in (slice(0, n // 8), slice(0, n)):
+                differ = np.abs(table[place[others[left]], some] - table[place[i], some]).sum(axis=1, dtype=np.int64)
+                left = left[differ <= allowed[left]]
+            found[left] = True
         return found
 
     return grow(len(sizes), near)
