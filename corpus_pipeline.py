@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockpile.llm import ngram_join, packing, personal_data, quality_rules, source_mixing
-from stockpile.llm.texts import read_documents, written
+from stockpile.llm.texts import only_listed, read_documents, written
 
 #: Share of the cleaned corpus's tokens that the mix draws.
 MIX_SHARE = 0.8
@@ -22,14 +22,14 @@ MIX_SHARE = 0.8
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass the quality rules."""
     kept = written(quality_rules.judge_documents(docs).where("kept").select("doc_id"), "kept")
-    return docs.join(kept, "doc_id", "left_semi")
+    return only_listed(docs, kept)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document, the one with the smallest id, of each group whose 5-word n-grams overlap by 80 percent."""
     groups = ngram_join.join_documents(docs, words=5, percent=80)
     kept = written(groups.where("doc_id = component_id").select("doc_id"), "kept")
-    return docs.join(kept, "doc_id", "left_semi")
+    return only_listed(docs, kept)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 
 from stockpile.llm.components import connected
 from stockpile.llm.shingles import run_hashes
-from stockpile.llm.texts import read_documents, small_side, written
+from stockpile.llm.texts import MAX_BROADCAST_IDS, only_listed, read_documents, small_side, written
 
 WORDS = 4
 #: Documents link when 100 * shared >= PERCENT * union.
@@ -247,21 +247,21 @@ def join_documents(docs: DataFrame, words: int = WORDS, percent: int = PERCENT)
     ``component_id`` is the smallest doc_id reachable over links, the
     document's own included. A text with fewer than ``words`` words is one
     n-gram; NULL, empty and blank texts have an empty set and link with
-    nothing. Rows that repeat a doc_id count as copies of one document. An
-    empty table gives an empty result.
+    nothing. Repeated rows are copies and come back as often. An empty table
+    gives an empty result.
     """
     measured = written(_rows(docs, words, percent, _common_ngrams(docs, words)), "ngram-rows")
     classes = written(
         measured.where("size > 0").groupBy("size", "digest").agg(F.min("doc_id").alias("first")), "equal-sets"
     )
     firsts = classes.select(F.col("first").alias("doc_id"))
-    rows = measured.join(small_side(firsts), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    rows = only_listed(measured, firsts)
 
     counted = rows.select("doc_id", "size", F.col("counts").alias("value"), F.lit(1).alias("one"))
     gathered = written(_candidates(rows), "ngram-candidates").join(counted, "doc_id")
     families = written(connected(_links(gathered, "one", PART_DOCUMENTS, _alike_counts, percent)), "families")
 
-    members = small_side(families.select(F.col("node").alias("doc_id"), "component"))
+    members = small_side(families.select(F.col("node").alias("doc_id"), "component"), MAX_BROADCAST_IDS)
     texts = docs.select(F.col("doc_id").cast("bigint"), "text").join(members, "doc_id")
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -22,6 +22,8 @@ TEXTS_AT_ONCE = 256
 
 #: Groups described by one small row each may be broadcast up to this many rows.
 MAX_BROADCAST_ROWS = 200_000
+#: Plain lists of ids may be broadcast up to this many, some 50 MB as a hash table.
+MAX_BROADCAST_IDS = 2_000_000
 
 
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -64,6 +66,11 @@ def written(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def small_side(df: DataFrame) -> DataFrame:
-    """Mark a written table for broadcast if it is short; a longer one is joined by shuffle."""
-    return F.broadcast(df) if df.count() <= MAX_BROADCAST_ROWS else df
+def small_side(df: DataFrame, most: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Mark a written table for broadcast if it has at most ``most`` rows; a longer one is joined by shuffle."""
+    return F.broadcast(df) if df.count() <= most else df
+
+
+def only_listed(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows whose ``doc_id`` is in a written list of ids."""
+    return rows.join(small_side(ids.select("doc_id"), MAX_BROADCAST_IDS), "doc_id", "left_semi").select(*rows.columns)
