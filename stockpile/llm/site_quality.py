@@ -30,8 +30,12 @@ MOST_EVIDENCE = 12.0
 
 
 def fit_logistic(x: np.ndarray, y: np.ndarray) -> np.ndarray:
-    """Weights of a logistic regression with a ridge penalty, the constant last, by Newton steps."""
-    x = np.column_stack([x, np.ones(len(x))])
+    """Weights of a logistic regression with a ridge penalty, the constant last, by Newton steps.
+
+    The penalty acts on statistics of equal spread, so their units don't matter.
+    """
+    spread = np.append(np.maximum(x.std(axis=0), 1e-6), 1.0)
+    x = np.column_stack([x, np.ones(len(x))]) / spread
     ridge = PENALTY * np.diag([*[1.0] * (x.shape[1] - 1), 1e-6])
     weights = np.zeros(x.shape[1])
     for _ in range(30):
@@ -40,7 +44,7 @@ def fit_logistic(x: np.ndarray, y: np.ndarray) -> np.ndarray:
         weights += step
         if np.abs(step).max() < 1e-6:
             break
-    return weights
+    return weights / spread
 
 
 def _logit(rate: Column) -> Column:
