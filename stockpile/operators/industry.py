@@ -9,7 +9,7 @@ every task before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockpile.functions import pct_change, rounded
@@ -88,6 +88,15 @@ def order_report(df: DataFrame, by: str = "change") -> DataFrame:
     return df.orderBy("sector", F.desc_nulls_last("industry_change"), "industry", "year")
 
 
+def ranked_by_year(report: DataFrame) -> DataFrame:
+    """The report with each row's ``rank`` by sector, industry and descending year.
+
+    Ranks run over the whole report, which has one row per industry and year.
+    """
+    order = Window.orderBy("sector", "industry", F.desc("year"))
+    return report.select(F.row_number().over(order).alias("rank"), *report.columns)
+
+
 _REPORT_TAIL = """
 , members AS (
   SELECT *, (last_close - first_close) / nullif(first_close, 0) * 100 AS change
@@ -123,11 +132,18 @@ _OPEN_CLOSE = "round((sum(sum_close) - sum(sum_open)) / nullif(sum(sum_open), 0)
 INDUSTRY_REPORT_SQL = "WITH " + SUMMARY_CTE + _REPORT_TAIL.format(change=_FIRST_LAST)
 INDUSTRY_REPORT_OPEN_CLOSE_SQL = "WITH " + SUMMARY_CTE + _REPORT_TAIL.format(change=_OPEN_CLOSE)
 
+INDUSTRY_REPORT_BY_YEAR_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY sector, industry, year DESC) AS INTEGER) AS rank, *
+FROM ({INDUSTRY_REPORT_SQL})
+"""
+
 __all__ = [
+    "INDUSTRY_REPORT_BY_YEAR_SQL",
     "INDUSTRY_REPORT_OPEN_CLOSE_SQL",
     "INDUSTRY_REPORT_SQL",
     "REPORT_COLUMNS",
     "industry_report",
     "industry_report_from_summary",
     "order_report",
+    "ranked_by_year",
 ]

@@ -45,7 +45,9 @@ def listing_conflicts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def prepare_stock_data(spark: SparkSession, folder: str) -> DataFrame:
-    return prepare.prepare_stock_data(*_pl(spark, folder))
+    """Prepare the stock data, write it as text and Parquet, and read the text back."""
+    out = storage.fresh_dir(spark, "prepare-stock-data")
+    return jobs.prepare_stock_data_job(spark, table_path(folder, "daily_prices"), table_path(folder, "listings"), out)
 
 
 def unlisted_prices(spark: SparkSession, folder: str) -> DataFrame:
@@ -80,6 +82,14 @@ def industry_report(spark: SparkSession, folder: str) -> DataFrame:
     return industry.industry_report(*_pl(spark, folder))
 
 
+def industry_report_by_year(spark: SparkSession, folder: str) -> DataFrame:
+    """The industry report by sector and industry, latest year first, also written as tab-separated text."""
+    ranked = industry.ranked_by_year(industry.industry_report(*_pl(spark, folder)))
+    lines = ranked.repartition(1).sortWithinPartitions("rank")
+    sinks.write_delimited(lines, storage.fresh_dir(spark, "industry-report-by-year"), sep="\t")
+    return ranked
+
+
 def industry_report_open_close(spark: SparkSession, folder: str) -> DataFrame:
     return industry.industry_report(*_pl(spark, folder), method="open_close")
 
@@ -120,16 +130,23 @@ def shared_trend_runs(spark: SparkSession, folder: str) -> DataFrame:
     return trends.shared_trend_runs(*_pl(spark, folder))
 
 
+def _as_report(spark: SparkSession, lines: DataFrame) -> DataFrame:
+    """Write report lines as one text file and return them from there, in order."""
+    out = storage.fresh_dir(spark, "report")
+    sinks.write_report(lines, out)
+    return spark.read.text(out).withColumnRenamed("value", "line")
+
+
 def yearly_report_lines(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.yearly_report_lines(yearly.yearly_stats(*_pl(spark, folder))).select("line")
+    return _as_report(spark, reports.yearly_report_lines(yearly.yearly_stats(*_pl(spark, folder))))
 
 
 def industry_report_lines(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.industry_report_lines(industry.industry_report(*_pl(spark, folder))).select("line")
+    return _as_report(spark, reports.industry_report_lines(industry.industry_report(*_pl(spark, folder))))
 
 
 def trend_report_lines(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.trend_report_lines(trends.shared_trends(*_pl(spark, folder))).select("line")
+    return _as_report(spark, reports.trend_report_lines(trends.shared_trends(*_pl(spark, folder))))
 
 
 def preview_yearly_stats(spark: SparkSession, folder: str) -> DataFrame:
@@ -145,7 +162,9 @@ def preview_shared_trends(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def load_stock_lines(spark: SparkSession, folder: str) -> DataFrame:
-    return _load_lines(read_stock_lines(spark, folder))
+    """Parse the export once, and write its typed rows and its quarantined lines."""
+    out = storage.fresh_dir(spark, "stock-lines")
+    return jobs.load_stock_lines_job(spark, table_path(folder, "stock_lines"), out)
 
 
 def stock_lines_quarantine(spark: SparkSession, folder: str) -> DataFrame:

@@ -151,33 +151,38 @@ def run_all_jobs(
     """The full run: prepare the stock data once, then jobs 1 to 3.
 
     Writes the prepared data (semicolon text with a header, and Parquet), the
-    held-out listings, each job's Parquet result and report, and publishes
-    the results as SQL tables. A finished job leaves a marker; with
-    ``resume`` a restart skips finished jobs and redoes unfinished ones from
-    scratch, without it every output is replaced. Returns (job, rows).
+    held-out listings, and each job's Parquet result and report, and publishes
+    the stock data and the results as SQL tables. The file ``_progress`` lists
+    the finished steps: with ``resume``, a run that follows a stopped one goes
+    on after them. A run that follows a complete one starts afresh, and every
+    output is replaced. Returns (job, rows).
     """
     from stockpile import storage
-    from stockpile.sources.sinks import publish, unpublish
+    from stockpile.sources.sinks import publish
+
+    progress = f"{output_dir}/_progress"
+    done = (storage.read_text_file(spark, progress) or "").split() if resume else []
+    if "complete" in done:
+        done = []
+
+    def finished(step: str) -> None:
+        done.append(step)
+        storage.write_text_file(spark, progress, " ".join(done))
 
-    if not resume:
-        for job in JOB_NAMES + ("prepare",):
-            storage.remove_own(spark, f"{output_dir}/_done/{job}")
-    done = set(storage.list_names(spark, f"{output_dir}/_done"))
     if "prepare" not in done:
+        storage.write_text_file(spark, progress, "")
         prepare_stock_data_job(spark, prices_path, listings_path, output_dir)
-        storage.write_text_file(spark, f"{output_dir}/_done/prepare", "done")
+        finished("prepare")
     stock = spark.read.parquet(f"{output_dir}/stock_data/parquet")
-    stock.createOrReplaceTempView("stock_data")
+    publish(spark, "stock_data", f"{output_dir}/stock_data/parquet")
     counts = []
     for job in JOB_NAMES:
         if job not in done:
             run_jobs_on_stock(spark, stock, output_dir, jobs=(job,))
-            storage.write_text_file(spark, f"{output_dir}/_done/{job}", "done")
-        result = spark.read.parquet(f"{output_dir}/{job}/parquet")
-        publish(result, job)
-        counts.append((job, result.count()))
-        unpublish(spark, job)
-    unpublish(spark, "stock_data")
+            finished(job)
+        publish(spark, job, f"{output_dir}/{job}/parquet")
+        counts.append((job, spark.table(job).count()))
+    finished("complete")
     return spark.createDataFrame(counts, "job string, rows bigint")
 
 

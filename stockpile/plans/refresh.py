@@ -1,8 +1,7 @@
 """Bringing stored prices and job results up to date with the price feed.
 
 The feed is settled to one standing bar per stock-day, merged into the
-history, and only the results it can change are recomputed: the touched
-partitions of the price table, the industry-years whose member stocks got
+history, and only the results it can change are recomputed: the industry-years whose member stocks got
 a new or restated bar, and the trend windows that contain a touched
 stock-year. Results are published as versions (see
 :class:`stockpile.storage.VersionedOutputs`), all or nothing.
@@ -13,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockpile.functions import year_of
+from stockpile.functions import within_years, year_of
 from stockpile.operators.feed import PRICE_COLUMNS, latest_bars, merge_bars, merge_counts
 from stockpile.operators.industry import industry_report_from_summary
 from stockpile.operators.listings import clean_listings
@@ -24,43 +23,45 @@ from stockpile.operators.trends import (
     trend_windows_from_changes,
     yearly_changes_from_summary,
 )
-from stockpile.storage import VersionedOutputs
+from stockpile.schemas import PRICE_FEED
+from stockpile.storage import ChangeLog, VersionedOutputs
 
 
 def write_price_table(prices: DataFrame, path: str) -> None:
-    """Store a price history partitioned by year, the layout the merge updates."""
-    prices.select(*PRICE_COLUMNS).withColumn("year", year_of("date")).write.mode("overwrite").partitionBy(
-        "year"
-    ).parquet(path)
+    """Start a price table: the history, partitioned by year, to which merges add their bars."""
+    prices.select(*PRICE_COLUMNS).withColumn("year", year_of("date")).write.partitionBy("year").parquet(
+        f"{path}/history"
+    )
 
 
 def read_price_table(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).select(*PRICE_COLUMNS)
+    """The history with the bars of all complete merges, the latest merge of a stock-day first."""
+    history = spark.read.parquet(f"{path}/history").select(*PRICE_COLUMNS)
+    merges = ChangeLog(spark, path)
+    if merges.current() is None:
+        return history
+    return merge_bars(history, merges.read("bars", ["ticker", "date"]))
 
 
 def upsert_feed(spark: SparkSession, table_path: str, feed: DataFrame) -> dict[str, int]:
-    """Merge the settled feed into the year-partitioned price table in place.
+    """Merge the settled feed into the price table, all or nothing.
 
-    Only the years holding a feed bar are read and rewritten, through Spark's
-    dynamic partition overwrite: the new files are staged and swapped in when
-    the job commits, so a failed run leaves the table as it was. Merging the
-    same feed again rewrites the same rows. Returns the inserted and replaced
-    stock-day counts.
+    A merge writes only its own bars and the inserted and replaced stock-day
+    counts, which it returns; then the table's pointer moves on to it. The
+    history and earlier merges are never rewritten, so a stop at any time
+    leaves the table as it was, and a rerun repeats the same writes.
     """
-    latest = latest_bars(feed)
-    years = sorted(r.y for r in latest.select(year_of("date").alias("y")).distinct().collect())
+    merges = ChangeLog(spark, table_path)
+    n = (merges.current() or 0) + 1
+    merges.write("bars", n, latest_bars(feed).select(*PRICE_COLUMNS))
+    bars = merges.rows_of("bars", n)
+    years = [r.y for r in bars.select(year_of("date").alias("y")).distinct().collect()]
     if not years:
         return {"inserted": 0, "replaced": 0}
-    table = spark.read.parquet(table_path)
-    touched = table.where(F.col("year").isin(years))
-    counts = merge_counts(touched, latest).collect()[0]
-    merged = merge_bars(touched.select(*PRICE_COLUMNS), latest).withColumn("year", year_of("date"))
-    (
-        merged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("year")
-        .parquet(table_path)
-    )
+    stored = read_price_table(spark, table_path).where(within_years("date", years))
+    merges.write("counts", n, merge_counts(stored, bars))
+    counts = merges.rows_of("counts", n).first()
+    merges.commit(n)
     return {"inserted": int(counts.inserted or 0), "replaced": int(counts.replaced or 0)}
 
 
@@ -69,25 +70,34 @@ def _touched_ticker_years(latest: DataFrame) -> DataFrame:
 
 
 def _rows_for(prices: DataFrame, latest: DataFrame, ticker_years: DataFrame) -> DataFrame:
-    """Merged daily rows of the given ticker-years only."""
-    p = prices.withColumn("year", year_of("date")).join(ticker_years, ["ticker", "year"], "left_semi")
+    """Merged daily rows of the given ticker-years only; other calendar years aren't read."""
+    years = [r.year for r in ticker_years.select("year").distinct().collect()]
+    p = prices.where(within_years("date", years)).withColumn("year", year_of("date")).join(ticker_years, ["ticker", "year"], "left_semi")
     b = latest.withColumn("year", year_of("date")).join(ticker_years, ["ticker", "year"], "left_semi")
     return merge_bars(p.select(*PRICE_COLUMNS), b)
 
 
+def _feed_so_far(outputs: VersionedOutputs, feed: DataFrame) -> DataFrame:
+    """The feed with all records of earlier refreshes, kept as part of the next version."""
+    last = outputs.current()
+    if last:
+        feed = outputs.read("feed", last).unionByName(feed.select(*PRICE_FEED.names))
+    outputs.write("feed", last + 1, feed.select(*PRICE_FEED.names).dropDuplicates(["feed_id"]))
+    return outputs.read("feed", last + 1)
+
+
 def refresh_industry_report(
     spark: SparkSession, prices: DataFrame, listings: DataFrame, feed: DataFrame, out_base: str
 ) -> DataFrame:
-    """Job 2's report, built on the history and then refreshed with the feed."""
+    """Job 2's report, built on the history, then brought up to date with each feed it is given."""
     outputs = VersionedOutputs(spark, out_base)
     if outputs.current() is None:
         outputs.publish(0, {"report": industry_report_from_summary(listed_summary(prices, listings))})
-    if outputs.current() >= 1:
-        return outputs.read("report")
-    latest = latest_bars(feed)
+    last = outputs.current()
+    latest = latest_bars(_feed_so_far(outputs, feed))
     clean = clean_listings(listings).where(F.col("sector").isNotNull() & F.col("industry").isNotNull())
     touched = (
-        _touched_ticker_years(latest)
+        _touched_ticker_years(feed)
         .join(clean.select("ticker", "sector", "industry"), "ticker")
         .select("sector", "industry", "year")
         .distinct()
@@ -97,9 +107,9 @@ def refresh_industry_report(
     )
     fresh = industry_report_from_summary(listed_summary(_rows_for(prices, latest, needed), listings))
     fresh = fresh.join(touched, ["sector", "industry", "year"], "left_semi")
-    old = outputs.read("report", 0)
+    old = outputs.read("report", last)
     report = old.join(touched, ["sector", "industry", "year"], "left_anti").select(*old.columns).unionByName(fresh)
-    outputs.publish(1, {"report": report})
+    outputs.publish(last + 1, {"report": report})
     return outputs.read("report")
 
 
@@ -119,10 +129,10 @@ def refresh_shared_trends(
         outputs.write("windows", 0, _windows_of(prices, listings))
         outputs.write("groups", 0, group_by_pattern(outputs.read("windows", 0)))
         outputs.commit(0)
-    if outputs.current() >= 1:
-        return outputs.read("groups")
-    latest = latest_bars(feed).where(F.col("date") >= F.lit(f"{TREND_START}-01-01").cast("date"))
-    touched = _touched_ticker_years(latest)
+    last = outputs.current()
+    in_scope = F.col("date") >= F.lit(f"{TREND_START}-01-01").cast("date")
+    latest = latest_bars(_feed_so_far(outputs, feed)).where(in_scope)
+    touched = _touched_ticker_years(feed.where(in_scope))
     starts = touched.select(
         "ticker", F.explode(F.sequence(F.col("year") - (length - 1), F.col("year"))).alias("start_year")
     ).distinct()
@@ -131,21 +141,21 @@ def refresh_shared_trends(
     ).distinct()
     rows = _rows_for(prices, latest, around)
     fresh = _windows_of(rows, listings).join(starts, ["ticker", "start_year"], "left_semi")
-    old_windows = outputs.read("windows", 0)
+    old_windows = outputs.read("windows", last)
     gone = old_windows.join(starts, ["ticker", "start_year"], "left_semi")
     windows = (
         old_windows.join(starts, ["ticker", "start_year"], "left_anti").select(*old_windows.columns).unionByName(fresh)
     )
     patterns = gone.select("years", "changes").unionByName(fresh.select("years", "changes")).distinct()
-    outputs.write("windows", 1, windows)
-    windows = outputs.read("windows", 1)
+    outputs.write("windows", last + 1, windows)
+    windows = outputs.read("windows", last + 1)
     regrouped = group_by_pattern(windows.join(patterns, ["years", "changes"], "left_semi"))
-    old_groups = outputs.read("groups", 0)
+    old_groups = outputs.read("groups", last)
     groups = (
         old_groups.join(patterns, ["years", "changes"], "left_anti").select(*old_groups.columns).unionByName(regrouped)
     )
-    outputs.write("groups", 1, groups)
-    outputs.commit(1)
+    outputs.write("groups", last + 1, groups)
+    outputs.commit(last + 1)
     return outputs.read("groups")
 
 

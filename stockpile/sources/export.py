@@ -15,14 +15,14 @@ from pyspark.sql import functions as F
 
 from stockpile.functions import missing_word_to_null
 from stockpile.schemas import STOCK_COLUMNS
-from stockpile.sources.tables import spread
 
 # The export's header line, matched in any case.
 EXPORT_HEADER = "ticker;open;close;low;high;volume;date;exchange;name;sector;industry"
 
 # One field, preceded by ';': a whole quoted field, or anything up to the next ';'.
-_FIELD = r';("(?:[^"]|"")*"(?=;|$)|[^;]*)'
-_QUOTED = r'^"(?:[^"]|"")*"$'
+# The possessive groups keep Java's matcher from recursing once per character.
+_FIELD = r';("[^"]*+(?:""[^"]*+)*+"(?=;|$)|[^;]*)'
+_QUOTED = r'^"[^"]*+(?:""[^"]*+)*+"$'
 _SURROUNDING_SPACE = " \t\r\n"
 _DECIMAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 _WHOLE = r"^[+-]?[0-9]+$"
@@ -50,7 +50,6 @@ def parse_export(lines: DataFrame) -> DataFrame:
     results, so every check is evaluated once per line.
     """
     keep = ["source_file", "line_no", "line"]
-    lines = spread(lines)
     stripped = F.trim(F.col("line"), F.lit(_SURROUNDING_SPACE))
     step = lines.select(*keep, stripped.alias("_s"))
     step = step.select(

@@ -36,26 +36,27 @@ def write_parquet(df: DataFrame, path: str, mode: str = "overwrite") -> None:
 
 
 def write_report(lines: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Write report lines as one ordered text file.
+    """Write report lines as one ordered text file; a rerun replaces it.
 
-    The sort runs in parallel over range partitions; only the final, already
-    ordered stream is merged into one file. A rerun replaces the output.
+    One file means one task, which sorts and writes all lines.
     """
-    lines.orderBy(*report_order(lines)).select("line").coalesce(1).write.mode(mode).text(path)
+    ordered = lines.repartition(1).sortWithinPartitions(*report_order(lines))
+    ordered.select("line").write.mode(mode).text(path)
 
 
-def publish(df: DataFrame, name: str, table_path: str | None = None) -> None:
-    """Expose a result to SQL: a temporary view, or a table over written Parquet."""
-    if table_path is None:
-        df.createOrReplaceTempView(name)
-        return
-    df.write.mode("overwrite").parquet(table_path)
-    spark = df.sparkSession
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
-    spark.catalog.createTable(name, path=table_path, source="parquet")
+def _drop_published(spark: SparkSession, name: str) -> None:
+    if spark.catalog.tableExists(name):
+        if spark.catalog.getTable(name).tableType != "EXTERNAL":
+            raise ValueError(f"{name} is a table or view of another kind and is left as it is")
+        spark.sql(f"DROP TABLE `{name}`")
+
+
+def publish(spark: SparkSession, name: str, path: str) -> None:
+    """Make written Parquet files a SQL table, in place of one published before under that name."""
+    _drop_published(spark, name)
+    spark.catalog.createTable(name, path=path, source="parquet")
 
 
 def unpublish(spark: SparkSession, name: str) -> None:
-    """Remove a view or table made by :func:`publish` (the data files stay)."""
-    if not spark.catalog.dropTempView(name):
-        spark.sql(f"DROP TABLE IF EXISTS {name}")
+    """Remove a table made by :func:`publish`; its files stay."""
+    _drop_published(spark, name)

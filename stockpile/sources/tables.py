@@ -32,16 +32,3 @@ def read_stock_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def read_price_feed(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "price_feed")
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Give a CPU-heavy row-wise step at least one task per core.
-
-    Large inputs already arrive in many splits and pass unchanged; an input
-    with fewer splits than the session's default parallelism is spread
-    round-robin first.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores)

@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from stockpile.functions import within_years, year_of
 from stockpile.operators.feed import BAR_FIELDS, PRICE_COLUMNS, merge_bars
@@ -26,9 +27,15 @@ from stockpile.storage import ChangeLog
 STANDING_COLUMNS = ["ticker", "date", "feed_id", *BAR_FIELDS, "received_at", "versions"]
 
 
-def standing_bar_updates(spark: SparkSession, source: str, max_files: int = 1) -> DataFrame:
+def file_stream(spark: SparkSession, schema, max_files: int | None) -> DataStreamReader:
+    """A reader of arriving files; ``max_files`` limits a micro-batch, which otherwise takes all that are there."""
+    reader = spark.readStream.schema(schema)
+    return reader if max_files is None else reader.option("maxFilesPerTrigger", max_files)
+
+
+def standing_bar_updates(spark: SparkSession, source: str, max_files: int | None = None) -> DataFrame:
     """Streaming standing bars: one updated row per changed stock-day."""
-    stream = spark.readStream.schema(PRICE_FEED).option("maxFilesPerTrigger", max_files).parquet(source)
+    stream = file_stream(spark, PRICE_FEED, max_files).parquet(source)
     version = F.struct(
         F.col("received_at").alias("_at"), F.col("feed_id").alias("_id"), *[F.col(c) for c in BAR_FIELDS]
     )
@@ -63,7 +70,7 @@ def _with_log(spark: SparkSession, out_base: str, first: dict) -> ChangeLog:
 
 
 def settle_feed(
-    spark: SparkSession, source: str, out_base: str, checkpoint: str, max_files: int = 1
+    spark: SparkSession, source: str, out_base: str, checkpoint: str, max_files: int | None = None
 ) -> DataFrame:
     """Run the feed stream over everything available and return the standing bars."""
     log = _with_log(spark, out_base, {"standing": _empty_standing(spark)})
@@ -86,7 +93,7 @@ def stream_yearly_stats(
     source: str,
     out_base: str,
     checkpoint: str,
-    max_files: int = 1,
+    max_files: int | None = None,
 ) -> DataFrame:
     """Job 1 kept current while the feed streams in.
 

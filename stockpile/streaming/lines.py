@@ -14,13 +14,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stockpile.schemas import STOCK_LINES
 from stockpile.sources.export import parse_export, quarantined, valid_rows
+from stockpile.streaming.feed import file_stream
 
 
 def ingest_stock_lines(
-    spark: SparkSession, source: str, out_base: str, checkpoint: str, max_files: int = 1
+    spark: SparkSession, source: str, out_base: str, checkpoint: str, max_files: int | None = None
 ) -> tuple[DataFrame, DataFrame]:
     """Ingest every available export file; returns (rows, quarantine)."""
-    stream = spark.readStream.schema(STOCK_LINES).option("maxFilesPerTrigger", max_files).parquet(source)
+    stream = file_stream(spark, STOCK_LINES, max_files).parquet(source)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         # Both outputs come from one parse of the batch; a lost cached block

@@ -83,3 +83,13 @@ def test_prepare_job_text_reads_back(spark, odd):
     assert held.count() > 0 and set(held.columns) >= {"ticker", "listings"}
     text = spark.read.text(f"{out}/stock_data/text")
     assert text.where(text.value.startswith("ticker;open;close")).count() >= 1
+
+
+def test_very_long_quoted_fields(spark):
+    from stockpile.sources.export import parse_export
+
+    # Made-up lines: a long name that is closed, one of doubled quotes, and one that is never closed.
+    names = ['"' + "x" * 200_000 + '"', '"' + '""' * 20_000 + '"', '"' + "x" * 200_000]
+    lines = [("f", i, f"T{i};1;1;1;1;5;2001-01-02;NYSE;{name};S;I") for i, name in enumerate(names)]
+    found = parse_export(spark.createDataFrame(lines, "source_file string, line_no bigint, line string")).collect()
+    assert [len(r["name"]) for r in sorted(found, key=lambda r: r["line_no"])] == [200_000, 20_000, 200_001]

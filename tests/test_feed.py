@@ -74,6 +74,35 @@ def test_upsert_in_parts_equals_at_once(spark, sf001, con001):
     assert_same(refresh.read_price_table(spark, table), con001, feed.FEED_UPSERT_PRICES_SQL)
 
 
+def test_stopped_merge_leaves_the_table_as_it_was(spark, sf001, con001, monkeypatch):
+    table = storage.fresh_dir(spark, "test-price-stop")
+    prices, pf = read_prices(spark, sf001), read_price_feed(spark, sf001)
+    refresh.write_price_table(prices, table)
+
+    def stop(*_):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as m:
+        m.setattr(storage.ChangeLog, "commit", stop)
+        with pytest.raises(RuntimeError):
+            refresh.upsert_feed(spark, table, pf)
+    assert refresh.read_price_table(spark, table).count() == prices.count()
+    refresh.upsert_feed(spark, table, pf)
+    assert_same(refresh.read_price_table(spark, table), con001, feed.FEED_UPSERT_PRICES_SQL)
+
+
+def test_refresh_takes_every_feed(spark, sf001, con001):
+    tables, pf = (read_prices(spark, sf001), read_listings(spark, sf001)), read_price_feed(spark, sf001)
+    cut = pf.agg(F.percentile_approx("feed_id", 0.5)).collect()[0][0]
+    parts = pf.where(F.col("feed_id") <= cut), pf.where(F.col("feed_id") > cut)
+    industries, trends = (storage.fresh_dir(spark, f"test-refresh-parts-{i}") for i in range(2))
+    for part in parts:
+        report = refresh.refresh_industry_report(spark, *tables, part, industries)
+        groups = refresh.refresh_shared_trends(spark, *tables, part, trends)
+    assert_same(report, con001, refresh.REFRESH_INDUSTRY_REPORT_SQL)
+    assert_same(groups, con001, refresh.REFRESH_SHARED_TRENDS_SQL)
+
+
 @pytest.mark.parametrize("which", ["sf001", "odd"])
 def test_refresh_equals_recompute(spark, request, which):
     folder = request.getfixturevalue(which)
@@ -81,7 +110,7 @@ def test_refresh_equals_recompute(spark, request, which):
     args = (read_prices(spark, folder), read_listings(spark, folder), read_price_feed(spark, folder))
     base = storage.fresh_dir(spark, "test-refresh-industry")
     assert_same(refresh.refresh_industry_report(spark, *args, base), con, refresh.REFRESH_INDUSTRY_REPORT_SQL)
-    # A rerun after completion finds the published version and changes nothing.
+    # The same feed again changes nothing.
     assert_same(refresh.refresh_industry_report(spark, *args, base), con, refresh.REFRESH_INDUSTRY_REPORT_SQL)
     base = storage.fresh_dir(spark, "test-refresh-trends")
     assert_same(refresh.refresh_shared_trends(spark, *args, base), con, refresh.REFRESH_SHARED_TRENDS_SQL)
