@@ -13,7 +13,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockpile.functions import pct_change, rounded
+from stockpile.operators.listings import CLEAN_LISTINGS_SQL
 from stockpile.operators.summary import PRICE_SUM, SUMMARY_CTE, listed_summary
+from stockpile.operators.yearly import YEARLY_STATS_SQL
 
 REPORT_COLUMNS = [
     "sector", "industry", "year", "industry_change",
@@ -80,6 +82,18 @@ def industry_report(prices: DataFrame, listings: DataFrame, method: str = "first
     return industry_report_from_summary(listed_summary(prices, listings), method)
 
 
+def stock_vs_industry(stats: DataFrame, clean: DataFrame, report: DataFrame) -> DataFrame:
+    """Each classified stock's yearly change, its industry's, and the difference in percentage points."""
+    return (
+        stats.join(clean.select("ticker", "sector", "industry"), "ticker")
+        .join(report.select("sector", "industry", "year", "industry_change"), ["sector", "industry", "year"])
+        .select(
+            "ticker", "name", "sector", "industry", "year", "percentage_change", "industry_change",
+            rounded(F.col("percentage_change") - F.col("industry_change"), 2).alias("difference"),
+        )
+    )
+
+
 def order_report(df: DataFrame, by: str = "change") -> DataFrame:
     """Report order: sector, then industry change descending with NULLs last,
     then industry and year; ``by='year'`` gives sector, industry, year descending."""
@@ -137,6 +151,13 @@ SELECT CAST(row_number() OVER (ORDER BY sector, industry, year DESC) AS INTEGER)
 FROM ({INDUSTRY_REPORT_SQL})
 """
 
+STOCK_VS_INDUSTRY_SQL = f"""
+SELECT s.ticker, s.name, c.sector, c.industry, s.year, s.percentage_change, r.industry_change,
+  round(s.percentage_change - r.industry_change, 2) + 0.0 AS difference
+FROM ({YEARLY_STATS_SQL}) s JOIN ({CLEAN_LISTINGS_SQL}) c ON c.ticker = s.ticker
+JOIN ({INDUSTRY_REPORT_SQL}) r ON r.sector = c.sector AND r.industry = c.industry AND r.year = s.year
+"""
+
 __all__ = [
     "INDUSTRY_REPORT_BY_YEAR_SQL",
     "INDUSTRY_REPORT_OPEN_CLOSE_SQL",
@@ -144,6 +165,8 @@ __all__ = [
     "REPORT_COLUMNS",
     "industry_report",
     "industry_report_from_summary",
+    "STOCK_VS_INDUSTRY_SQL",
     "order_report",
     "ranked_by_year",
+    "stock_vs_industry",
 ]

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockpile.operators.listings import clean_listings, listing_versions
@@ -60,6 +60,62 @@ def conflicting_closes(prices: DataFrame) -> DataFrame:
     )
 
 
+BAR_COLUMNS = ["ticker", "open", "close", "low", "high", "volume", "date"]
+
+
+def judged_bars(prices: DataFrame) -> DataFrame:
+    """Each different bar once, with the ``reason`` to hold it out, NULL for a sound one.
+
+    A sound bar has a close, only finite prices above 0, no negative volume
+    and a low not above its high, and no other such bar on its stock-day.
+    """
+    bars = prices.select(*BAR_COLUMNS).distinct()
+    wrong_price = F.lit(False)
+    for name in ("open", "close", "low", "high"):
+        usable = (F.col(name) > 0) & (F.col(name) < float("inf"))
+        wrong_price = wrong_price | F.coalesce(~usable, F.lit(False))
+    wrong = (
+        F.when(F.col("close").isNull(), "no_close")
+        .when(wrong_price, "bad_price")
+        .when(F.col("volume") < 0, "negative_volume")
+        .when(F.col("low") > F.col("high"), "low_above_high")
+    )
+    day = Window.partitionBy("ticker", "date")
+    rivals = F.count(F.when(F.col("reason").isNull(), 1)).over(day)
+    return (
+        bars.withColumn("reason", wrong)
+        .withColumn("rivals", rivals)
+        .withColumn("reason", F.coalesce("reason", F.when(F.col("rivals") > 1, "contradictory")))
+        .drop("rivals")
+    )
+
+
+def clean_prices(prices: DataFrame, out_dir: str) -> DataFrame:
+    """One sound bar per stock and trading day.
+
+    Bars are judged once and written under ``out_dir``, the sound ones to
+    ``status=clean`` and the others, with their reason, to ``status=held_out``.
+    """
+    status = F.when(F.col("reason").isNull(), "clean").otherwise("held_out")
+    judged = judged_bars(prices).withColumn("status", status)
+    judged.write.mode("overwrite").partitionBy("status").parquet(out_dir)
+    written = prices.sparkSession.read.schema(judged.schema).parquet(out_dir)
+    return written.where("status = 'clean'").select(*BAR_COLUMNS)
+
+
+CLEAN_PRICES_SQL = """
+WITH bars AS (SELECT DISTINCT ticker, open, close, low, high, volume, date FROM daily_prices),
+sound AS (
+  SELECT *, count(*) OVER (PARTITION BY ticker, date) AS n FROM bars
+  WHERE close > 0 AND isfinite(close)
+    AND coalesce(open > 0 AND isfinite(open), true)
+    AND coalesce(low > 0 AND isfinite(low), true)
+    AND coalesce(high > 0 AND isfinite(high), true)
+    AND coalesce(volume >= 0, true) AND coalesce(low <= high, true)
+)
+SELECT ticker, open, close, low, high, volume, date FROM sound WHERE n = 1
+"""
+
 _NORM = r"""
 norm AS (
   SELECT DISTINCT ticker, exchange, name,

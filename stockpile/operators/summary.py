@@ -62,12 +62,16 @@ def since_year(rows: DataFrame, min_year: int | None) -> DataFrame:
 
 
 def aggregate_ticker_years(
-    rows: DataFrame, min_year: int | None = None, extra: dict[str, Column] | None = None
+    rows: DataFrame,
+    min_year: int | None = None,
+    extra: dict[str, Column] | None = None,
+    within: tuple[str, ...] = (),
 ) -> DataFrame:
     """Group daily rows by ticker and year into the unrounded measures.
 
     ``extra`` adds aggregate expressions over the same rows (for example the
-    smallest name when no listing table is joined).
+    smallest name when no listing table is joined). ``within`` names further
+    columns to group by.
     """
     aggs = dict(measures())
     if extra:
@@ -75,7 +79,7 @@ def aggregate_ticker_years(
     out = (
         since_year(rows, min_year)
         .withColumn("year", year_of("date"))
-        .groupBy("ticker", "year")
+        .groupBy("ticker", "year", *within)
         .agg(*[c.alias(n) for n, c in aggs.items()])
     )
     return out.withColumn(

@@ -60,6 +60,17 @@ def stock_history(prices: DataFrame, listings: DataFrame) -> DataFrame:
     return stock_history_from_stats(yearly_stats(prices, listings))
 
 
+def stock_history_since(prices: DataFrame, listings: DataFrame, start_years: tuple[int, ...]) -> DataFrame:
+    """The history of every stock from each of ``start_years`` on, told apart by ``start_year``.
+
+    A stock that no longer traded in that year or later has no row for it.
+    """
+    starts = F.explode(F.array(*map(F.lit, start_years))).alias("start_year")
+    stats = yearly_stats(prices, listings).select(starts, "*").where("year >= start_year")
+    element = F.struct("year", "percentage_change", "min_price", "max_price", "avg_volume")
+    return stats.groupBy("start_year", "ticker", "name").agg(F.array_sort(F.collect_list(element)).alias("history"))
+
+
 ANNOTATION_COLUMNS = [
     "ticker", "open", "close", "low", "high", "volume", "date", "exchange", "name",
     "sector", "industry", "year", "year_first_close", "year_last_close",
@@ -176,6 +187,12 @@ FROM summary GROUP BY ticker, name
 """
 )
 
+STOCK_HISTORY_SINCE_SQL = f"""
+SELECT start_year, ticker, name, [x FOR x IN history IF x.year >= start_year] AS history
+FROM ({STOCK_HISTORY_SQL}), (VALUES (1970), (2000)) starts(start_year)
+WHERE len([x FOR x IN history IF x.year >= start_year]) > 0
+"""
+
 DAILY_WITH_YEAR_STATS_SQL = (
     "WITH " + SUMMARY_CTE + """
 SELECT s.ticker, s.open, s.close, s.low, s.high, s.volume, s.date, s.exchange, s.name,

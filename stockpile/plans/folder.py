@@ -176,6 +176,29 @@ def yearly_stats_job(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.yearly_stats_job(spark, table_path(folder, "stock_lines"), out)
 
 
+def industry_report_job(spark: SparkSession, folder: str) -> DataFrame:
+    out = storage.fresh_dir(spark, "industry-report-job")
+    return jobs.industry_report_job(spark, table_path(folder, "stock_lines"), out)
+
+
+def stock_vs_industry(spark: SparkSession, folder: str) -> DataFrame:
+    return jobs.stock_vs_industry_job(spark, *_pl(spark, folder), storage.fresh_dir(spark, "result-tables"))
+
+
+def clean_prices(spark: SparkSession, folder: str) -> DataFrame:
+    return prepare.clean_prices(read_prices(spark, folder), storage.fresh_dir(spark, "judged-prices"))
+
+
+def stock_history_since(spark: SparkSession, folder: str) -> DataFrame:
+    """Histories from the first year of the prices and from the first year that trends are sought in."""
+    return yearly.stock_history_since(*_pl(spark, folder), (1970, trends.TREND_START))
+
+
+def restated_yearly_stats(spark: SparkSession, folder: str) -> DataFrame:
+    out = storage.fresh_dir(spark, "settled-feed")
+    return refresh.restated_yearly_stats(spark, *_pl(spark, folder), read_price_feed(spark, folder), out)
+
+
 def shared_trends_job(spark: SparkSession, folder: str) -> DataFrame:
     out = storage.fresh_dir(spark, "shared-trends-job")
     return jobs.shared_trends_job(spark, table_path(folder, "stock_lines"), out)

@@ -13,14 +13,17 @@ import time
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockpile.operators.industry import industry_report_from_summary
+from stockpile.operators.industry import industry_report_from_summary, stock_vs_industry
+from stockpile.operators.listings import clean_listings
 from stockpile.operators.prepare import prepare_stock_data
 from stockpile.operators.reports import industry_report_lines, trend_report_lines, yearly_report_lines
-from stockpile.operators.summary import aggregate_ticker_years
+from stockpile.operators.summary import aggregate_ticker_years, listed_summary
 from stockpile.operators.trends import TREND_START, shared_trends_from_summary
 from stockpile.operators.yearly import yearly_stats_from_summary
+from stockpile.schemas import LISTINGS, PRICES
 from stockpile.sources.export import read_export_text, split_export
-from stockpile.sources.sinks import write_parquet, write_report
+from stockpile.sources.sinks import publish, unpublish, write_parquet, write_report
+from stockpile.sources.text import split_csv
 
 
 def read_lines(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
@@ -34,21 +37,28 @@ def read_lines(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFram
 
 
 def prepare_stock_data_job(
-    spark: SparkSession, prices_path: str, listings_path: str, output_dir: str
+    spark: SparkSession, prices_path: str, listings_path: str, output_dir: str, fmt: str = "parquet"
 ) -> DataFrame:
     """Preparation end to end: writes tickers with conflicting listings to
     ``held_out_listings``, the stock data as semicolon-separated text with a
     header to ``stock_data/text`` and as Parquet to ``stock_data/parquet``.
     Returns the text read back with the export parser, which must give the
-    same rows."""
+    same rows.
+
+    With ``fmt='csv'`` the inputs are the raw comma-separated files; lines
+    that don't fit the declared columns are quarantined under ``raw_prices``
+    and ``raw_listings``."""
     from stockpile.sources.export import read_stock_data
     from stockpile.sources.sinks import write_delimited
 
-    stock = prepare_stock_data(
-        spark.read.parquet(prices_path),
-        spark.read.parquet(listings_path),
-        held_out_path=f"{output_dir}/held_out_listings",
-    )
+    if fmt == "csv":
+        prices = split_csv(spark, prices_path, PRICES, f"{output_dir}/raw_prices")
+        listings = split_csv(spark, listings_path, LISTINGS, f"{output_dir}/raw_listings", multi_line=True)
+    elif fmt == "parquet":
+        prices, listings = spark.read.parquet(prices_path), spark.read.parquet(listings_path)
+    else:
+        raise ValueError(f"unknown format {fmt!r}")
+    stock = prepare_stock_data(prices, listings, held_out_path=f"{output_dir}/held_out_listings")
     write_parquet(stock, f"{output_dir}/stock_data/parquet")
     write_delimited(spark.read.parquet(f"{output_dir}/stock_data/parquet"), f"{output_dir}/stock_data/text")
     return read_stock_data(spark, f"{output_dir}/stock_data/text")
@@ -78,6 +88,19 @@ def yearly_stats_job(spark: SparkSession, input_path: str, output_dir: str, fmt:
     return stats
 
 
+def industry_report_job(spark: SparkSession, input_path: str, output_dir: str, fmt: str = "parquet") -> DataFrame:
+    """Job 2 from the raw export; writes parsed rows, the quarantine, the
+    report as Parquet and as one text file. A stock counts towards each
+    industry with the lines that name it."""
+    rows, _ = split_export(read_lines(spark, input_path, fmt), f"{output_dir}/parsed")
+    rows = rows.where("sector IS NOT NULL AND industry IS NOT NULL")
+    summary = aggregate_ticker_years(rows, extra={"name": F.min("name")}, within=("sector", "industry"))
+    write_parquet(industry_report_from_summary(summary), f"{output_dir}/industry_report")
+    report = spark.read.parquet(f"{output_dir}/industry_report")
+    write_report(industry_report_lines(report), f"{output_dir}/report")
+    return report
+
+
 def shared_trends_job(spark: SparkSession, input_path: str, output_dir: str, fmt: str = "parquet") -> DataFrame:
     """Job 3 from the raw export; writes the quarantine, the groups as Parquet
     with their arrays, and the bracketed-list report (one file)."""
@@ -132,9 +155,44 @@ def time_jobs(spark: SparkSession, stock: DataFrame, output_dir: str) -> list[tu
     return timings
 
 
+def save_result_tables(spark: SparkSession, prices: DataFrame, listings: DataFrame, output_dir: str) -> None:
+    """Save the results of jobs 1 to 3 and the clean listings as SQL tables that stay after the run.
+
+    The tables are ``yearly_stats``, ``industry_report``, ``shared_trends``
+    and ``clean_listings``; a later run replaces them.
+    """
+    write_parquet(listed_summary(prices, listings), f"{output_dir}/ticker_years")
+    summary = spark.read.parquet(f"{output_dir}/ticker_years")
+    results = {
+        "clean_listings": clean_listings(listings),
+        "yearly_stats": yearly_stats_from_summary(summary),
+        "industry_report": industry_report_from_summary(summary),
+        "shared_trends": shared_trends_from_summary(summary.where(F.col("year") >= TREND_START)),
+    }
+    for name, rows in results.items():
+        write_parquet(rows, f"{output_dir}/{name}")
+        publish(spark, name, f"{output_dir}/{name}")
+
+
+def remove_result_tables(spark: SparkSession) -> None:
+    """Remove the tables that :func:`save_result_tables` made; their files stay."""
+    for name in ("clean_listings", *JOB_NAMES):
+        unpublish(spark, name)
+
+
+def stock_vs_industry_job(spark: SparkSession, prices: DataFrame, listings: DataFrame, output_dir: str) -> DataFrame:
+    """Each stock's yearly change beside its industry's, answered from the saved result tables."""
+    save_result_tables(spark, prices, listings, output_dir)
+    return stock_vs_industry(*map(spark.table, ("yearly_stats", "clean_listings", "industry_report")))
+
+
 __all__ = [
     "JOB_NAMES",
+    "industry_report_job",
     "load_stock_lines_job",
+    "remove_result_tables",
+    "save_result_tables",
+    "stock_vs_industry_job",
     "prepare_stock_data_job",
     "prepare_stock_data",
     "read_lines",
@@ -146,9 +204,14 @@ __all__ = [
 
 
 def run_all_jobs(
-    spark: SparkSession, prices_path: str, listings_path: str, output_dir: str, resume: bool = True
+    spark: SparkSession,
+    prices_path: str,
+    listings_path: str,
+    output_dir: str,
+    resume: bool = True,
+    fmt: str = "parquet",
 ) -> DataFrame:
-    """The full run: prepare the stock data once, then jobs 1 to 3.
+    """The full run: prepare the stock data once, from Parquet or CSV files, then jobs 1 to 3.
 
     Writes the prepared data (semicolon text with a header, and Parquet), the
     held-out listings, and each job's Parquet result and report, and publishes
@@ -158,7 +221,6 @@ def run_all_jobs(
     output is replaced. Returns (job, rows).
     """
     from stockpile import storage
-    from stockpile.sources.sinks import publish
 
     progress = f"{output_dir}/_progress"
     done = (storage.read_text_file(spark, progress) or "").split() if resume else []
@@ -171,7 +233,7 @@ def run_all_jobs(
 
     if "prepare" not in done:
         storage.write_text_file(spark, progress, "")
-        prepare_stock_data_job(spark, prices_path, listings_path, output_dir)
+        prepare_stock_data_job(spark, prices_path, listings_path, output_dir, fmt)
         finished("prepare")
     stock = spark.read.parquet(f"{output_dir}/stock_data/parquet")
     publish(spark, "stock_data", f"{output_dir}/stock_data/parquet")

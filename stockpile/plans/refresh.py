@@ -23,6 +23,7 @@ from stockpile.operators.trends import (
     trend_windows_from_changes,
     yearly_changes_from_summary,
 )
+from stockpile.operators.yearly import YEARLY_STATS_SQL, yearly_stats
 from stockpile.schemas import PRICE_FEED
 from stockpile.storage import ChangeLog, VersionedOutputs
 
@@ -77,6 +78,33 @@ def _rows_for(prices: DataFrame, latest: DataFrame, ticker_years: DataFrame) ->
     return merge_bars(p.select(*PRICE_COLUMNS), b)
 
 
+def restated_yearly_stats(
+    spark: SparkSession, prices: DataFrame, listings: DataFrame, feed: DataFrame, out_dir: str
+) -> DataFrame:
+    """The stock-years that a merge of the feed adds or changes in job 1, with old and new values.
+
+    Only stock-years with a bar in the feed are computed, before and after the
+    merge. The settled feed is written to ``out_dir`` first.
+    """
+    latest_bars(feed).write.mode("overwrite").parquet(out_dir)
+    latest = spark.read.parquet(out_dir)
+    touched = _touched_ticker_years(latest)
+    values = ["percentage_change", "min_price", "max_price", "avg_volume"]
+
+    def stats(bars: DataFrame, prefix: str) -> DataFrame:
+        found = yearly_stats(_rows_for(prices, bars, touched), listings)
+        return found.select("ticker", "name", "year", *[F.col(v).alias(f"{prefix}_{v}") for v in values])
+
+    old = stats(latest.where(F.lit(False)), "old").drop("name").withColumn("stored", F.lit(True))
+    both = stats(latest, "new").join(old, ["ticker", "year"], "left")
+    differs = F.col("stored").isNull()
+    for v in values:
+        differs = differs | ~F.col(f"old_{v}").eqNullSafe(F.col(f"new_{v}"))
+    status = F.when(F.col("stored").isNull(), "new").otherwise("changed").alias("status")
+    pairs = [f"{age}_{v}" for v in values for age in ("old", "new")]
+    return both.where(differs).select("ticker", "name", "year", status, *pairs)
+
+
 def _feed_so_far(outputs: VersionedOutputs, feed: DataFrame) -> DataFrame:
     """The feed with all records of earlier refreshes, kept as part of the next version."""
     last = outputs.current()
@@ -178,3 +206,15 @@ def _refresh_sql():
 
 # DuckDB SQL for the refreshed results: jobs 2 and 3 on the merged history.
 REFRESH_INDUSTRY_REPORT_SQL, REFRESH_SHARED_TRENDS_SQL = _refresh_sql()
+
+RESTATED_YEARLY_STATS_SQL = f"""
+SELECT n.ticker, n.name, n.year, CASE WHEN o.ticker IS NULL THEN 'new' ELSE 'changed' END AS status,
+  o.percentage_change AS old_percentage_change, n.percentage_change AS new_percentage_change,
+  o.min_price AS old_min_price, n.min_price AS new_min_price,
+  o.max_price AS old_max_price, n.max_price AS new_max_price,
+  o.avg_volume AS old_avg_volume, n.avg_volume AS new_avg_volume
+FROM ({_on_merged(YEARLY_STATS_SQL)}) n LEFT JOIN ({YEARLY_STATS_SQL}) o ON o.ticker = n.ticker AND o.year = n.year
+WHERE o.ticker IS NULL
+  OR (o.percentage_change, o.min_price, o.max_price, o.avg_volume)
+     IS DISTINCT FROM (n.percentage_change, n.min_price, n.max_price, n.avg_volume)
+"""

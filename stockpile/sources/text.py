@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from stockpile.functions import missing_word_to_null
 from stockpile.schemas import LISTINGS, PRICES
@@ -38,6 +40,28 @@ def read_listings_csv(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def split_csv(spark: SparkSession, path: str, schema: StructType, out_dir: str, multi_line: bool = False) -> DataFrame:
+    """The rows of a comma-separated file that fit the declared schema.
+
+    The file is parsed once and written under ``out_dir``: fitting rows to
+    ``status=valid``, other lines as they stand to ``status=malformed``.
+    ``multi_line`` allows line breaks in quoted fields, but reads each file in
+    one task, so it suits small files only.
+    """
+    parsed = (
+        _reader(spark, ",")
+        .option("mode", "PERMISSIVE")
+        .option("columnNameOfCorruptRecord", "malformed_line")
+        .option("multiLine", multi_line)
+        .schema(StructType([*schema, StructField("malformed_line", StringType())]))
+        .csv(path)
+    )
+    parsed = parsed.withColumn("status", F.when(F.col("malformed_line").isNull(), "valid").otherwise("malformed"))
+    parsed.write.mode("overwrite").partitionBy("status").parquet(out_dir)
+    written = spark.read.schema(parsed.schema).parquet(out_dir)
+    return written.where("status = 'valid'").select(*schema.names)
+
+
 def read_delimited(spark: SparkSession, path: str, sep: str = ";", infer: bool = True) -> DataFrame:
     """Any delimited file with a header, with inferred column types, or with
     every column as text when ``infer`` is false."""
@@ -51,7 +75,7 @@ def read_delimited(spark: SparkSession, path: str, sep: str = ";", infer: bool =
     )
 
 
-__all__ = ["read_delimited", "read_listings_csv", "read_prices_csv"]
+__all__ = ["read_delimited", "read_listings_csv", "read_prices_csv", "split_csv"]
 
 
 # What the comma-separated round trips must give back, as DuckDB SQL over the
