@@ -58,24 +58,40 @@ def _keyed(df: DataFrame, seed: int, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
     return rows.withColumn("_key", F.xxhash64(F.lit(seed), *cols, F.col("_occ")))
 
 
-def indexed(df: DataFrame, seed: int, n_rows: int, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
-    """Rows of ``df`` with ``_idx`` from 0 to ``n_rows - 1`` in seeded-key order."""
+def _placed(df: DataFrame, seed: int, n_rows: int, chunk_rows: int) -> DataFrame:
+    """Keyed rows with their bucket ``_b``, its size and the number of rows in the buckets before it."""
     buckets = max(1, math.ceil(n_rows / BUCKET_ROWS))
     rows = _keyed(df, seed, chunk_rows).withColumn("_b", F.pmod(F.col("_key"), F.lit(buckets)))
     sizes = rows.groupBy("_b").agg(F.count(F.lit(1)).alias("_size"))
     before = Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select("_b", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_off"))
-    order = [F.col("_key")] + [F.col(f"`{c}`").asc_nulls_first() for c in df.columns] + [F.col("_occ")]
-    ranked = rows.withColumn("_r", F.row_number().over(Window.partitionBy("_b").orderBy(*order)))
-    return ranked.join(offsets, "_b").withColumn("_idx", F.col("_off") + F.col("_r") - 1)
+    offsets = sizes.select("_b", "_size", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_off"))
+    return rows.join(offsets, "_b")
+
+
+def _with_index(placed: DataFrame, columns: list[str]) -> DataFrame:
+    order = [F.col("_key")] + [F.col(f"`{c}`").asc_nulls_first() for c in columns] + [F.col("_occ")]
+    rank = F.row_number().over(Window.partitionBy("_b").orderBy(*order))
+    return placed.withColumn("_idx", F.col("_off") + rank - 1)
+
+
+def indexed(df: DataFrame, seed: int, n_rows: int, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
+    """Rows of ``df`` with ``_idx`` from 0 to ``n_rows - 1`` in seeded-key order."""
+    return _with_index(_placed(df, seed, n_rows, chunk_rows), df.columns)
 
 
 def downsample(df: DataFrame, n: int, seed: int, n_rows: int | None = None) -> DataFrame:
-    """Exactly ``n`` rows drawn without replacement (``n`` at most the row count)."""
+    """Exactly ``n`` rows drawn without replacement (``n`` at most the row count).
+
+    Buckets that lie below ``n`` are kept whole; only the one that holds the
+    cut is ranked.
+    """
     total = df.count() if n_rows is None else n_rows
     if n > total:
         raise ValueError(f"cannot draw {n} of {total} rows without replacement")
-    return indexed(df, seed, total).where(F.col("_idx") < n).select(*df.columns)
+    placed = _placed(df, seed, total, CHUNK_ROWS)
+    whole = placed.where(F.col("_off") + F.col("_size") <= n).select(*df.columns)
+    cut = placed.where((F.col("_off") < n) & (F.col("_off") + F.col("_size") > n))
+    return whole.unionByName(_with_index(cut, df.columns).where(F.col("_idx") < n).select(*df.columns))
 
 
 def upsample(df: DataFrame, n: int, seed: int, n_rows: int | None = None) -> DataFrame:

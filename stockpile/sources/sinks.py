@@ -2,33 +2,36 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stockpile.operators.reports import report_order
 
 
+def _field(name: str, sep: str) -> Column:
+    text = F.col(f"`{name}`").cast("string")
+    quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
+    needed = (text == "") | text.contains(sep) | text.rlike(r'^\s|\s$|["\r\n]')
+    return F.coalesce(F.when(needed, quoted).otherwise(text), F.lit(""))
+
+
 def write_delimited(
     df: DataFrame, path: str, sep: str = ";", header: bool = True, mode: str = "overwrite"
 ) -> None:
     """Delimited text that reads back unchanged.
 
-    Fields holding the separator or a quote are quoted, inner quotes doubled;
-    leading and trailing spaces are kept (Spark trims them by default when
-    writing); NULL is an empty field and empty text is written as "".
+    Fields holding the separator, a quote or a line break, and those with
+    leading or trailing white space, are quoted, inner quotes doubled; NULL is
+    an empty field and empty text is written as "". Lines are built here
+    because Spark's own writer has no rule for white space at the edges. Each
+    file starts with the header; the file of an empty table is empty.
     """
-    (
-        df.write.mode(mode)
-        .option("sep", sep)
-        .option("header", header)
-        .option("quote", '"')
-        .option("escape", '"')
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .option("nullValue", "")
-        .option("emptyValue", '""')
-        .option("dateFormat", "yyyy-MM-dd")
-        .csv(path)
-    )
+    line = F.concat_ws(sep, *[_field(c, sep) for c in df.columns])
+    if header:
+        # The lower 33 bits of this id count the rows of a partition, which is one file.
+        first = F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1) == 0
+        line = F.concat(F.when(first, sep.join(df.columns) + "\n").otherwise(""), line)
+    df.select(line.alias("line")).write.mode(mode).text(path)
 
 
 def write_parquet(df: DataFrame, path: str, mode: str = "overwrite") -> None:

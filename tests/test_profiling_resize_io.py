@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from stockpile.operators import prepare, profiling, reports, sampling
 from stockpile.plans import folder as q
-from stockpile.sources import read_listings, read_price_feed, read_prices, read_stock_lines
+from stockpile.sources import read_listings, read_price_feed, read_prices, read_stock_lines, sinks
 from tests.compare import assert_same
 
 
@@ -90,6 +90,14 @@ def test_resize_nine_rows(spark, sf001):
     assert [sampling.resize_dataset(nine, f, 1).count() for f in (0.5, 1.5, 2.0)] == [4, 13, 18]
 
 
+def test_half_is_the_first_half_by_index_over_several_buckets(spark, odd, monkeypatch):
+    monkeypatch.setattr(sampling, "BUCKET_ROWS", 40)
+    stock = _stock(spark, odd).limit(301).cache()
+    n = stock.count()
+    first = sampling.indexed(stock, seed=3, n_rows=n).where(F.col("_idx") < n // 2).select(*stock.columns)
+    assert _multiset(sampling.resize_dataset(stock, 0.5, seed=3)) == _multiset(first)
+
+
 def _bits(df):
     return sorted((tuple(r) for r in df.collect()), key=repr)
 
@@ -109,6 +117,16 @@ def test_text_round_trips(spark, request, which):
     assert _bits(q.listings_csv_roundtrip(spark, folder)) == _bits(norm)
 
 
+def test_written_fields_are_quoted_where_needed(spark, tmp_path):
+    rows = [("A", " lead", 1.5), ("B", "trail ", None), ("C", 'say "x", y', 2.0), ("D", "", 1e10), (None, "plain", 0.1)]
+    df = spark.createDataFrame(rows, "ticker string, name string, close double").coalesce(1)
+    sinks.write_delimited(df, str(tmp_path / "out"), sep=",")
+    lines = [r.value for r in spark.read.text(str(tmp_path / "out")).collect()]
+    assert lines == [
+        "ticker,name,close", 'A," lead",1.5', 'B,"trail ",', 'C,"say ""x"", y",2.0', 'D,"",1.0E10', ",plain,0.1",
+    ]
+
+
 def test_report_lines_layout(spark, sf001):
     lines = [r.line for r in q.trend_report_lines(spark, sf001).collect()]
     assert reports.TREND_HEADER in lines
