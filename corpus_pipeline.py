@@ -21,8 +21,7 @@ MIX_SHARE = 0.8
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass the quality rules."""
-    kept = written(quality_rules.judge_documents(docs).where("kept").select("doc_id"), "kept")
-    return only_listed(docs, kept)
+    return quality_rules.good_documents(docs)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

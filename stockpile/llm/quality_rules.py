@@ -128,6 +128,38 @@ def group_estimates(rows: DataFrame) -> DataFrame:
     return estimates
 
 
+def _measured(docs: DataFrame, keep: tuple[str, ...]) -> DataFrame:
+    """Statistics of every text, the verdict of the fixed rules, and the groups that the text may be judged in."""
+    counts = "n_words bigint, word_chars bigint, n_symbols bigint, n_dup_lines bigint, n_repeat_words bigint"
+    rows = per_text(docs, measure_text, f"{counts}, n_lines bigint, capital_share double", keep=(*keep, "lang", "source"))
+    failed = (F.col("n_words") < MIN_WORDS) | (
+        100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words")
+    )
+    return rows.withColumns(
+        {
+            **transformed(),
+            "base_failed": failed,
+            "own": F.to_json(F.struct("lang", "source")),
+            "pooled": F.to_json(F.struct("lang")),
+        }
+    ).drop("lang", "source")
+
+
+def _in_cells(rows: DataFrame, sizes: DataFrame) -> DataFrame:
+    cell = F.when(F.col("size") >= MIN_GROUP, F.col("own")).otherwise(F.col("pooled"))
+    return rows.join(small_side(sizes), "own", "left").withColumn("cell", cell)
+
+
+def _group_sizes(rows: DataFrame) -> DataFrame:
+    return written(rows.where("NOT base_failed").groupBy("own").agg(F.count("*").alias("size")), "group-sizes")
+
+
+def _judged(rows: DataFrame, estimates: DataFrame) -> DataFrame:
+    distance = F.when(~F.col("base_failed"), _distance())
+    kept = ~F.col("base_failed") & (F.col("distance") <= MAX_DISTANCE)
+    return rows.join(estimates, "cell", "left").withColumn("distance", distance).withColumn("kept", kept)
+
+
 def judge_documents(docs: DataFrame) -> DataFrame:
     """One row per document with its statistics, ``base_failed``, ``distance`` and ``kept``.
 
@@ -136,41 +168,28 @@ def judge_documents(docs: DataFrame) -> DataFrame:
     texts have no words and fail the fixed rules, for which ``distance`` is
     NULL. Repeated rows are judged each; an empty table gives an empty result.
     """
-    counts = "n_words bigint, word_chars bigint, n_symbols bigint, n_dup_lines bigint, n_repeat_words bigint"
-    measured = per_text(
-        docs, measure_text, f"{counts}, n_lines bigint, capital_share double", keep=("doc_id", "lang", "source")
-    )
-    failed = (F.col("n_words") < MIN_WORDS) | (
-        100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words")
-    )
-    rows = written(
-        measured.withColumns(
-            {
-                **transformed(),
-                "base_failed": failed,
-                "own": F.to_json(F.struct("lang", "source")),
-                "pooled": F.to_json(F.struct("lang")),
-            }
-        ).drop("lang", "source"),
-        "document-statistics",
-    )
-    sizes = written(rows.where("NOT base_failed").groupBy("own").agg(F.count("*").alias("size")), "group-sizes")
-    rows = rows.join(small_side(sizes), "own", "left").withColumn(
-        "cell", F.when(F.col("size") >= MIN_GROUP, F.col("own")).otherwise(F.col("pooled"))
-    )
-    estimates = group_estimates(rows.where("NOT base_failed"))
-    distance = F.when(~F.col("base_failed"), _distance())
-    return (
-        rows.join(estimates, "cell", "left")
-        .withColumn("distance", distance)
-        .select(
-            "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
-            (~F.col("base_failed") & (F.col("distance") <= MAX_DISTANCE)).alias("kept"),
-            "distance", *STATISTICS,
-        )
+    rows = written(_measured(docs, ("doc_id",)), "document-statistics")
+    rows = _in_cells(rows, _group_sizes(rows))
+    return _judged(rows, group_estimates(rows.where("NOT base_failed"))).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept",
+        "distance", *STATISTICS,
     )
 
 
+def good_documents(docs: DataFrame) -> DataFrame:
+    """The documents that :func:`judge_documents` keeps, with all their columns.
+
+    Texts are measured twice, first for the groups' estimates and then to judge
+    each row where it stands. That costs less than a join with a list of the
+    kept ones, which has to shuffle all texts once the list is long.
+    """
+    rows = written(_measured(docs, ()), "document-statistics")
+    sizes = _group_sizes(rows)
+    estimates = group_estimates(_in_cells(rows, sizes).where("NOT base_failed"))
+    whole = docs.select(F.struct("*").alias("document"), "text", "lang", "source")
+    return _judged(_in_cells(_measured(whole, ("document",)), sizes), estimates).where("kept").select("document.*")
+
+
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """The verdict of the quality rules on every document of a folder's corpus."""
     return judge_documents(read_documents(spark, folder))

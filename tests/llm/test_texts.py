@@ -177,6 +177,11 @@ def test_quality_rules_reject_outliers_only(spark, nothing):
     assert all(found[i]["kept"] for i in range(60)) and not found[98]["kept"]
     assert found[99]["kept"] is False and found[99]["base_failed"]
     assert quality_rules.judge_documents(nothing).count() == 0
+    given = spark.createDataFrame([*plain, *odd], FIELDS)
+    good = quality_rules.good_documents(given)
+    assert good.columns == given.columns
+    assert sorted(good.collect()) == sorted(r for r in given.collect() if found[r["doc_id"]]["kept"])
+    assert quality_rules.good_documents(nothing).count() == 0
 
 
 def test_mix_meets_weights_and_passes_shortages_on(spark, nothing):
