@@ -1,11 +1,13 @@
 """Document fingerprints: chains of content words that follow common words.
 
 Common words are the anchors. After each stands a signature: the anchor with
-the next two content words. Advertising, navigation and lists hold few common
-words, so the signatures describe running text. A document's fingerprint is
-the set of its signatures, and two documents are as alike as the Jaccard
-similarity of these sets. Sets whose lengths differ too much for the wanted
-similarity are never compared element by element.
+the next two content words. Lists, tables and navigation hold few common words;
+there, each word that no chain holds is a signature of its own. A signature
+depends only on the words just before and after it, so a small edit changes few
+of them, whatever the text's length and kind. A document's fingerprint is the
+set of its signatures, and two documents are as alike as the Jaccard similarity
+of these sets. Sets whose lengths differ too much for the wanted similarity are
+never compared element by element.
 """
 
 from __future__ import annotations
@@ -30,32 +32,31 @@ ANCHORS = frozenset(
     " de del el en es las los que una y".encode().split()
 )
 CHAIN = 2
-#: A text with fewer chains than this is described by its single words as well.
-FEWEST = 5
 
 
 def signatures(text: str) -> list[int]:
     """The sorted signature hashes of a text.
 
-    A signature that occurs again counts again, under a hash of its own. A
-    text with fewer than ``FEWEST`` complete chains also has one signature for
-    each of its words; one without words has none.
+    A signature that occurs again counts again, under a hash of its own. Chains
+    at the end of the text may be shorter; only a text without words has none.
     """
     content, spots = [], []
+    since = CHAIN
     for word in text.encode("utf-8", "surrogatepass").translate(_TO_WORDS).split():
         if word in ANCHORS:
             spots.append((word, len(content)))
+            since = 0
         else:
+            if since >= CHAIN:
+                spots.append((word, None))
             content.append(word)
+            since += 1
     found: dict[bytes, int] = {}
     hashes = set()
-    for anchor, at in spots:
-        if at + CHAIN <= len(content):
-            chain = b" ".join((anchor, *content[at : at + CHAIN]))
-            times = found[chain] = found.get(chain, 0) + 1
-            hashes.add(zlib.crc32(chain, times) - (1 << 31))
-    if len(hashes) < FEWEST:
-        hashes.update(zlib.crc32(word) - (1 << 31) for word in [*content, *(word for word, _ in spots)])
+    for word, at in spots:
+        chain = word if at is None else b" ".join((word, *content[at : at + CHAIN]))
+        times = found[chain] = found.get(chain, 0) + 1
+        hashes.add(zlib.crc32(chain, times) - (1 << 31))
     return sorted(hashes)
 
 

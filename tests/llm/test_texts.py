@@ -170,6 +170,19 @@ def test_fingerprints(docs, nothing):
     assert spot_signatures.add_fingerprints(nothing, {"text": "spots"}).count() == 0
 
 
+def test_small_edits_change_few_signatures():
+    # Made-up lists with ever more common words between the items.
+    for anchors in range(12):
+        text = words(7, 100)
+        for i in range(anchors):
+            text.insert(9 * i + 4, "the")
+        own = set(spot_signatures.signatures(" ".join(text)))
+        for edited in ([*text, "the", *words(8, 2)], text[:-3], [*text[:50], "other", *text[51:]]):
+            changed = set(spot_signatures.signatures(" ".join(edited)))
+            assert len(own & changed) > 0.7 * len(own | changed)
+    assert spot_signatures.signatures("the") and spot_signatures.signatures("one")
+
+
 def test_quality_rules_reject_outliers_only(spark, nothing):
     plain = [(i, " ".join(words(i, 60 + i)), "en", "s", "x", 1, 7) for i in range(60)]
     odd = [(98, "## " * 40 + " ".join(w + "##" for w in words(98, 90)), "en", "s", "x", 1, 7), (99, None, None, None, "x", 1, 7)]
