@@ -89,11 +89,22 @@ def _iban_holds(found: str) -> bool:
     return 15 <= len(account := found.replace(" ", "")) <= 34 and passes_mod97(account)
 
 
+def _ibans(text: str):
+    """Account numbers; groups that follow one, such as a bank code, are left off until the checksum passes."""
+    at = 0
+    while proposal := _IBAN.search(text, at):
+        start, end = proposal.span()
+        while end > start and not _iban_holds(text[start:end]):
+            end = text.rfind(" ", start, end)
+        if end > start:
+            yield start, end
+        at = max(end, start + 1)
+
+
 _PROPOSALS = (
     ("ip", _IP, _ip_holds),
     ("card", _CARD, _card_holds),
     ("phone", _PHONE, _phone_holds),
-    ("iban", _IBAN, _iban_holds),
     ("local_phone", _LOCAL_PHONE, lambda found: True),
 )
 
@@ -104,6 +115,7 @@ def find_spans(text: str) -> list[tuple[int, int, str, float]]:
     if re.search("[0-9]", text):
         for kind, pattern, holds in _PROPOSALS:
             found += [(*m.span(), kind) for m in pattern.finditer(text) if holds(m.group())]
+        found += [(s, e, "iban") for s, e in _ibans(text)]
     phones = [(s, e) for s, e, kind in found if kind == "phone"]
     spans = []
     for start, end, kind in found:

@@ -151,6 +151,19 @@ def test_personal_data_is_confirmed_and_masked(docs, nothing):
     assert personal_data.mask_personal_data(nothing).count() == 0
 
 
+def test_account_numbers_end_before_what_follows():
+    # Published example numbers in lines made up for this test.
+    german, british = "DE89 3704 0044 0532 0130 00", "GB82 WEST 1234 5698 7654 32"
+    for text, masked in {
+        f"IBAN {german} BIC COBADEFFXXX": "IBAN [iban] BIC COBADEFFXXX",
+        f"{german} {british} EUR 20": "[iban] [iban] EUR 20",
+        f"REF AB12 {german}": "REF AB12 [iban]",
+        f"{german.replace(' ', '')} COBADEFF": "[iban] COBADEFF",
+        f"IBAN {german[:-1]}1 BIC COBADEFFXXX": f"IBAN {german[:-1]}1 BIC COBADEFFXXX",
+    }.items():
+        assert personal_data.mask_text(text) == (masked,)
+
+
 def test_license_wording(docs, nothing):
     found = by_id(license_templates.scan_licenses(docs))
     assert found[14]["labels"] == "mit" and found[14]["n_base"] == 0
