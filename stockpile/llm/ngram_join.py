@@ -13,11 +13,13 @@ almost all of it from being computed:
    between two documents' counts per group add up to no more than the n-grams in
    which they differ, which discards nearly all pairs that share an n-gram by
    chance.
-4. What remains are families of similar documents. In each, overlap counts are
-   accumulated row by row of the product. Families beyond a fixed size are
-   split, and each pair of parts is a block.
+4. What remains are families of similar documents. In each, all pairs are
+   compared, by the n-grams in which they depart from what most of the family
+   holds. Families beyond a fixed size are split, and each pair of parts is a
+   block.
 
-A block only returns to which of its documents each is connected, never pairs.
+A block only returns to which of its documents each is connected and to how many
+it links, never pairs. Each pair is counted in one block.
 """
 
 from __future__ import annotations
@@ -28,7 +30,7 @@ from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockpile.llm.components import connected
@@ -135,11 +137,11 @@ def grow(n: int, near: Callable[[int, np.ndarray], np.ndarray]) -> np.ndarray:
     return root
 
 
-def _alike_counts(sizes: np.ndarray, values: list[bytes], percent: int) -> np.ndarray:
+def _alike_counts(sizes: np.ndarray, values: list[bytes], percent: int, *_: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Components of documents that could link, judged by their counts per column group.
 
     Sets of nearly equal size have as many groups or twice as many; then the
-    finer counts are added up in pairs.
+    finer counts are added up in pairs. No links are counted yet.
     """
     groups = np.array([len(v) for v in values])
     tables, places = {}, {}
@@ -164,46 +166,75 @@ def _alike_counts(sizes: np.ndarray, values: list[bytes], percent: int) -> np.nd
             found[left] = True
         return found
 
-    return grow(len(sizes), near)
+    return grow(len(sizes), near), np.zeros(len(sizes), np.int64)
 
 
-def _overlapping(sizes: np.ndarray, values: list[bytes], percent: int) -> np.ndarray:
-    """Components of documents that link, by the product of their incidence rows."""
-    columns = np.unique(np.frombuffer(b"".join(values), np.uint64), return_inverse=True)[1]
-    ends = np.cumsum(sizes)
-    rows = np.split(columns, ends[:-1])
-    held = {"rows": np.arange(len(sizes)), "columns": columns, "starts": ends - sizes}
-    marked = np.zeros(int(columns.max()) + 1, bool)
+def _overlapping(
+    sizes: np.ndarray, values: list[bytes], percent: int, copies: np.ndarray, part: np.ndarray, home: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Components of documents that link, and to how many others each links, copies included.
 
-    def near(i: int, others: np.ndarray) -> np.ndarray:
-        if 2 * len(others) < len(held["rows"]):
-            lengths = sizes[others]
-            held.update(rows=others, columns=np.concatenate([rows[j] for j in others]), starts=np.cumsum(lengths) - lengths)
-        marked[rows[i]] = True
-        counts = np.add.reduceat(marked[held["columns"]], held["starts"], dtype=np.int64)
-        marked[rows[i]] = False
-        shared = counts[np.searchsorted(held["rows"], others)]
-        return 100 * shared >= percent * (sizes[others] + sizes[i] - shared)
-
-    return grow(len(sizes), near)
-
-
-def _links(rows: DataFrame, weight: str, most: int, find: Callable, percent: int) -> DataFrame:
+    Pairs within a part count only where ``home`` is set. Two sets differ in
+    as many n-grams as their differences from a third set do; with the n-grams
+    that most documents hold as the third, near copies leave little to compare.
+    """
+    n = len(sizes)
+    columns, held = np.unique(np.frombuffer(b"".join(values), np.uint64), return_inverse=True, return_counts=True)[1:]
+    rows = np.repeat(np.arange(n), sizes)
+    usual = np.flatnonzero(2 * held > n)
+    place = np.full(len(held), -1)
+    place[usual] = np.arange(len(usual))
+    at = place[columns]
+    lacks = np.ones((n, len(usual)), bool)
+    lacks[rows[at >= 0], at[at >= 0]] = False
+    lacking, lacked = np.nonzero(lacks)
+    rows, columns = np.concatenate([rows[at < 0], lacking]), np.concatenate([columns[at < 0], usual[lacked]])
+    differs = np.bincount(rows, minlength=n)
+
+    shared = np.bincount(columns, minlength=len(held))[columns] > 1
+    rows, columns = rows[shared], columns[shared]
+    holders = rows[np.argsort(columns, kind="stable")]
+    ends = np.cumsum(np.bincount(columns, minlength=len(held)))
+    starts = np.concatenate([[0], ends[:-1]])
+    own = np.split(columns[np.argsort(rows, kind="stable")], np.cumsum(np.bincount(rows, minlength=n))[:-1])
+
+    linked, links = np.zeros((n, n), bool), np.zeros(n, np.int64)
+    for i in range(n):
+        apart = differs + differs[i]
+        if len(own[i]):
+            found = [holders[start:end] for start, end in zip(starts[own[i]], ends[own[i]], strict=True)]
+            apart -= 2 * np.bincount(np.concatenate(found), minlength=n)
+        both = sizes + sizes[i]
+        linked[i] = 100 * (both - apart) >= percent * (both + apart)
+        linked[i, i] = False
+        links[i] = copies[linked[i] & (home[i] | (part != part[i]))].sum()
+    return grow(n, lambda i, others: linked[i, others]), links
+
+
+def _links(rows: DataFrame, weight: Column, most: int, find: Callable, percent: int) -> DataFrame:
     """Links (a, b) among the rows of each ``gathered`` key, found in blocks of at most two parts of ``most`` weight.
 
-    Rows are (gathered, doc_id, size, value); ``find`` takes the sizes and
-    values of a block and returns each row's component.
+    Rows are (gathered, doc_id, size, value, copies); ``find`` takes the columns
+    of a block and returns each row's component and its number ``n`` of links.
+    Every pair of parts is a block. Pairs within a part meet in several; they
+    count in the one with the next part, the part's home.
     """
     totals = rows.groupBy("gathered").agg(F.ceil(F.sum(weight) / most).alias("parts"), F.count("*").alias("n"))
     totals = totals.where("n > 1").drop("n")
     part = F.pmod(F.xxhash64("doc_id"), F.col("parts"))
     others = F.filter(F.sequence(F.lit(0).cast("bigint"), F.col("parts") - 1), lambda p: p != F.col("part"))
-    pairs = F.transform(others, lambda p: F.least(p, "part") * F.col("parts") + F.greatest(p, "part"))
-    whole = F.array(F.lit(0).cast("bigint"))
+    pairs = F.transform(
+        others,
+        lambda p: F.struct(
+            (F.least(p, "part") * F.col("parts") + F.greatest(p, "part")).alias("block"),
+            (p == (F.col("part") + 1) % F.col("parts")).alias("home"),
+        ),
+    )
+    whole = F.array(F.struct(F.lit(0).cast("bigint").alias("block"), F.lit(True).alias("home")))
     dealt = rows.join(totals, "gathered").withColumn("part", part)
-    dealt = dealt.withColumn("block", F.explode(F.when(F.col("parts") == 1, whole).otherwise(pairs)))
+    dealt = dealt.select("*", F.inline(F.when(F.col("parts") == 1, whole).otherwise(pairs)))
     keys = ["gathered", "block"]
-    dealt = dealt.select(*keys, "doc_id", "size", "value").repartition(*keys).sortWithinPartitions(*keys, "doc_id")
+    dealt = dealt.select(*keys, "doc_id", "size", "copies", "part", "home", "value").repartition(*keys).sortWithinPartitions(*keys, "doc_id")
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Blocks follow one another; the last of a batch may go on in the next one."""
@@ -213,25 +244,30 @@ def _links(rows: DataFrame, weight: str, most: int, find: Callable, percent: int
             if not given:
                 continue
             table = pa.Table.from_batches(given).combine_chunks()
-            gathered, block, ids, sizes = (table.column(i).to_numpy() for i in range(4))
+            gathered, block, ids, sizes, *others = (table.column(i).to_numpy() for i in range(7))
             change = (gathered[1:] != gathered[:-1]) | (block[1:] != block[:-1])
             bounds = [0, *(np.flatnonzero(change) + 1).tolist()]
             if batch is None:
                 bounds.append(len(ids))
-            values = table.column(4).slice(0, bounds[-1]).to_pylist()
-            a, b = [], []
+            values = table.column(7).slice(0, bounds[-1]).to_pylist()
+            a, b, n = [], [], []
             for start, end in itertools.pairwise(bounds):
-                if end - start > 1:
-                    own = ids[start:end]
-                    root = own[find(sizes[start:end], values[start:end], percent)]
-                    a.append(own[own != root])
-                    b.append(root[own != root])
+                # A repeated row stands here once; its copies are counted.
+                once = start + np.unique(ids[start:end], return_index=True)[1]
+                if len(once) > 1:
+                    own = ids[once]
+                    root, links = find(sizes[once], [values[i] for i in once], percent, *(x[once] for x in others))
+                    told = (own != own[root]) | (links > 0)
+                    a.append(own[told])
+                    b.append(own[root][told])
+                    n.append(links[told])
             if a:
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x), pa.int64()) for x in (a, b)], ["a", "b"])
+                columns = [pa.array(np.concatenate(x), pa.int64()) for x in (a, b, n)]
+                yield pa.RecordBatch.from_arrays(columns, ["a", "b", "n"])
             held = table.slice(bounds[-1]).combine_chunks().to_batches() if batch is not None else None
             held = held[0] if held else None
 
-    return dealt.mapInArrow(link, "a bigint, b bigint")
+    return dealt.mapInArrow(link, "a bigint, b bigint, n bigint")
 
 
 def _candidates(rows: DataFrame) -> DataFrame:
@@ -242,45 +278,59 @@ def _candidates(rows: DataFrame) -> DataFrame:
 
 
 def join_documents(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) -> DataFrame:
-    """One row per document: ``doc_id``, ``n_shingles`` and ``component_id``.
+    """One row per document: ``doc_id``, ``n_shingles``, ``component_id`` and ``n_links``.
 
     ``component_id`` is the smallest doc_id reachable over links, the
-    document's own included. A text with fewer than ``words`` words is one
+    document's own included; ``n_links`` is the number of other documents that
+    it links to itself, copies included. A text with fewer than ``words`` words is one
     n-gram; NULL, empty and blank texts have an empty set and link with
     nothing. Repeated rows are copies and come back as often. An empty table
     gives an empty result.
     """
     measured = written(_rows(docs, words, percent, _common_ngrams(docs, words)), "ngram-rows")
     classes = written(
-        measured.where("size > 0").groupBy("size", "digest").agg(F.min("doc_id").alias("first")), "equal-sets"
+        measured.where("size > 0").groupBy("size", "digest").agg(F.min("doc_id").alias("first"), F.count("*").alias("copies")),
+        "equal-sets",
     )
     firsts = classes.select(F.col("first").alias("doc_id"))
     rows = only_listed(measured, firsts)
 
-    counted = rows.select("doc_id", "size", F.col("counts").alias("value"), F.lit(1).alias("one"))
+    counted = rows.select("doc_id", "size", F.col("counts").alias("value"), F.lit(1).cast("bigint").alias("copies"))
     gathered = written(_candidates(rows), "ngram-candidates").join(counted, "doc_id")
-    families = written(connected(_links(gathered, "one", PART_DOCUMENTS, _alike_counts, percent)), "families")
+    families = written(connected(_links(gathered, F.lit(1), PART_DOCUMENTS, _alike_counts, percent)), "families")
 
-    members = small_side(families.select(F.col("node").alias("doc_id"), "component"), MAX_BROADCAST_IDS)
+    members = families.join(classes, families["node"] == classes["first"])
+    members = written(members.select(F.col("node").alias("doc_id"), "component", "copies"), "members")
+    members = small_side(members, MAX_BROADCAST_IDS)
     texts = docs.select(F.col("doc_id").cast("bigint"), "text").join(members, "doc_id")
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [ngram_set(t.as_py() or "", words) for t in batch.column(1)]
-            columns = [batch.column(0), batch.column(2), pa.array([len(s) for s in found], pa.int64())]
+            sizes, values = pa.array([len(s) for s in found], pa.int64()), pa.array([s.tobytes() for s in found], pa.binary())
             yield pa.RecordBatch.from_arrays(
-                [*columns, pa.array([s.tobytes() for s in found], pa.binary())], ["doc_id", "gathered", "size", "value"]
+                [batch.column(0), batch.column(2), batch.column(3), sizes, values],
+                ["doc_id", "gathered", "copies", "size", "value"],
             )
 
-    incidence = texts.mapInArrow(sets, "doc_id bigint, gathered bigint, size bigint, value binary")
+    incidence = texts.mapInArrow(sets, "doc_id bigint, gathered bigint, copies bigint, size bigint, value binary")
     incidence = written(incidence, "incidence")
-    links = connected(_links(incidence, "size", PART_NGRAMS, _overlapping, percent))
-
-    named = classes.join(links, classes["first"] == links["node"], "left").select(
-        "size", "digest", F.coalesce("component", "first").alias("component_id")
+    weight = F.greatest("size", F.lit(PART_NGRAMS // PART_DOCUMENTS))
+    links = written(_links(incidence, weight, PART_NGRAMS, _overlapping, percent), "links")
+    counted = links.groupBy(F.col("a").alias("first")).agg(F.sum("n").alias("n"))
+    links = connected(links.select("a", "b"))
+
+    named = classes.join(counted, "first", "left").join(links, F.col("first") == links["node"], "left").select(
+        "size",
+        "digest",
+        F.coalesce("component", "first").alias("component_id"),
+        (F.coalesce("n", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
     )
     return measured.join(named, ["size", "digest"], "left").select(
-        "doc_id", F.col("size").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id")
+        "doc_id",
+        F.col("size").alias("n_shingles"),
+        F.coalesce("component_id", "doc_id").alias("component_id"),
+        F.coalesce("n_links", F.lit(0)).alias("n_links"),
     )
 
 

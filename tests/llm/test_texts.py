@@ -65,15 +65,17 @@ def test_ngram_join_links_like_all_pairs(docs, rows, nothing):
     for i, text, *_ in rows:
         w = [x for x in re.split(r"[ \t-\r]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or "")) if x]
         sets[i] = {tuple(w[a : a + 4]) for a in range(max(1, len(w) - 3))} if w else set()
-    component = {i: i for i in sets}
+    component, links = {i: i for i in sets}, dict.fromkeys(sets, 0)
     for a, b in itertools.combinations(sets, 2):
         both = len(sets[a] & sets[b])
         if both and 100 * both >= 85 * len(sets[a] | sets[b]):
+            links[a] += 1
+            links[b] += 1
             old, new = component[b], component[a]
             component = {i: new if c == old else c for i, c in component.items()}
     found = by_id(ngram_join.join_documents(docs))
-    assert {i: (len(sets[i]), component[i]) for i in sets} == {
-        i: (r["n_shingles"], r["component_id"]) for i, r in found.items()
+    assert {i: (len(sets[i]), component[i], links[i]) for i in sets} == {
+        i: (r["n_shingles"], r["component_id"], r["n_links"]) for i, r in found.items()
     }
     assert ngram_join.join_documents(nothing).count() == 0
 
@@ -85,6 +87,21 @@ def test_large_families_are_joined_in_parts(docs, monkeypatch):
     assert by_id(ngram_join.join_documents(docs)) == whole
 
 
+def test_links_are_counted_once_in_every_split(spark, monkeypatch):
+    # Made-up near copies: each has words of its own at some places, so that only some pairs link.
+    base = words(9, 200)
+    texts = [[f"w{i}" if k % 40 == 7 * i % 40 and k < 40 * (i % 5) else w for k, w in enumerate(base)] for i in range(24)]
+    texts += texts[:3]
+    sets = [{tuple(t[k : k + 4]) for k in range(len(t) - 3)} for t in texts]
+    alike = lambda a, b: 100 * len(a & b) >= 85 * len(a | b)
+    expected = {i: sum(alike(a, b) for b in sets) - 1 for i, a in enumerate(sets)}
+    assert len(set(expected.values())) > 2
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id bigint, text string")
+    for most in (2_000_000, 2_500, 1_000):
+        monkeypatch.setattr(ngram_join, "PART_NGRAMS", most)
+        assert {i: r["n_links"] for i, r in by_id(ngram_join.join_documents(docs)).items()} == expected
+
+
 def test_passages_in_several_documents(docs, nothing):
     found = {(r["doc_id"], r["start_word"], r["end_word"]) for r in sparse_suffixes.repeated_passages(docs).collect()}
     assert {(9, 80, 140), (10, 10, 70), (0, 0, 300), (1, 0, 300), (3, 0, 150)} <= found
