@@ -131,17 +131,43 @@ def test_packing_keeps_every_id_and_wastes_little(docs, rows, nothing, monkeypat
 
 def test_best_fit_takes_the_tightest_sequence():
     rng = np.random.default_rng(0)
-    lengths = sorted(rng.integers(1, 101, 500).tolist(), reverse=True)
-    room, expected = [], []
-    for n in lengths:
-        fitting = [r for r in room if r >= n]
-        if fitting:
-            room[room.index(min(fitting))] -= n
-        else:
-            room.append(100 - n)
-        expected.append(100 - (min(fitting) if fitting else 100))
-    placed = packing.best_fit(lengths, 100)
-    assert [offset for _, offset in placed] == expected and len({s for s, _ in placed}) == len(room)
+    for n, longest in ((500, 100), (3000, 100), (3000, 30), (0, 1)):
+        lengths = np.sort(np.minimum(rng.geometric(0.05, n), longest))[::-1]
+        room = []
+        for length in lengths:
+            fitting = [r for r in room if r >= length]
+            if fitting:
+                room[room.index(min(fitting))] -= length
+            else:
+                room.append(100 - length)
+        values, counts = np.unique(lengths, return_counts=True)
+        runs = packing.best_fit(dict(zip(values.tolist(), counts.tolist(), strict=True)), 100)
+        if n:
+            numbers = np.concatenate([np.arange(c) for c in counts[::-1]])
+            sequence, offset = packing.place(lengths, numbers, runs)
+            used = np.bincount(sequence, lengths)
+            assert sorted(100 - used) == sorted(room)
+            order = np.lexsort((offset, sequence))
+            inside = np.diff(sequence[order]) == 0
+            assert (offset[order][1:][inside] == (offset + lengths)[order][:-1][inside]).all()
+
+
+def test_token_ids_equal_the_tokenizers():
+    import os
+
+    import pyarrow as pa
+    from tokenizers import Tokenizer
+
+    folder = os.environ["TOKENIZER_DIR"]
+    expected, own = Tokenizer.from_file(f"{folder}/byte_bpe_50k.json"), packing.Tokenizer(f"{folder}/{packing.VOCABULARY}")
+    rng = np.random.default_rng(3)
+    # Made-up texts, rich in white space and in the vocabulary's special token.
+    marks = ["a", "The", "'s", "12", "é", ".", " ", " ", " ", "\n", "\t", "\u00a0", "\x1c", "\u3000", "\x85", "<|endoftext|>", "\r\n", "\U0001f600"]
+    texts = ["", " ", "  ", "<|endoftext|>", "x<|endoftext|> y", " a", "a ", "a  b", "a\n \nb", "a\n b", "a \n", "a \n b"]
+    texts += ["".join(rng.choice(marks, int(rng.integers(1, 12)))) for _ in range(4000)]
+    ids, sizes = own.encode(pa.array(texts))
+    for text, found in zip(texts, np.split(ids, np.cumsum(sizes)[:-1]), strict=True):
+        assert found.tolist() == expected.encode(text, add_special_tokens=False).ids, repr(text)
 
 
 def test_chats_parse_back_to_their_turns(spark):
