@@ -9,12 +9,13 @@ every task before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockpile.functions import pct_change, rounded
+from stockpile.functions.exact import band, combined, in_band
 from stockpile.operators.listings import CLEAN_LISTINGS_SQL
-from stockpile.operators.summary import PRICE_SUM, SUMMARY_CTE, listed_summary
+from stockpile.operators.summary import SUMMARY_CTE, listed_summary
 from stockpile.operators.yearly import YEARLY_STATS_SQL
 
 REPORT_COLUMNS = [
@@ -24,15 +25,10 @@ REPORT_COLUMNS = [
 ]
 
 
-def _exact_change(start_sum: Column, end_sum: Column) -> Column:
-    """Percentage change between two exact decimal sums, in double."""
-    diff = (end_sum - start_sum).cast("double")
-    return F.try_divide(diff, start_sum.cast("double")) * F.lit(100.0)
-
-
 def industry_report_from_summary(summary: DataFrame, method: str = "first_last") -> DataFrame:
     """The report from a listed summary; ``method='open_close'`` measures the
-    industry from its summed daily opens to its summed daily closes."""
+    industry from its summed daily opens to its summed daily closes, for which
+    the summary must hold ``price_sums``."""
     if method not in ("first_last", "open_close"):
         raise ValueError(f"unknown method {method!r}")
     s = summary.where(F.col("sector").isNotNull() & F.col("industry").isNotNull())
@@ -51,23 +47,29 @@ def industry_report_from_summary(summary: DataFrame, method: str = "first_last")
             F.col("total_volume").alias("v"),
         ),
     )
+    keys, bands, sums = ["sector", "industry", "year"], ["start_band", "end_band"], ["start_sum", "end_sum"]
+    leaders = s.select(*keys, gainer.alias("gainer"), volume.alias("leader"), "first_close", "last_close")
     if method == "first_last":
-        start = F.sum(F.when(both, F.col("first_close").cast(PRICE_SUM)))
-        end = F.sum(F.when(both, F.col("last_close").cast(PRICE_SUM)))
+        start, end = (F.when(both, F.col(name)) for name in ("first_close", "last_close"))
+        parts = leaders.withColumns({"start_band": band(start), "end_band": band(end)})
+        parts = parts.groupBy(*keys, *bands).agg(
+            F.sum(in_band(start)).alias("start_sum"), F.sum(in_band(end)).alias("end_sum"),
+            F.min("gainer").alias("gainer"), F.min("leader").alias("leader"),
+        )
     else:
-        start = F.sum("sum_open_exact")
-        end = F.sum("sum_close_exact")
-    g = s.groupBy("sector", "industry", "year").agg(
-        start.alias("start_sum"),
-        end.alias("end_sum"),
-        F.min(gainer).alias("gainer"),
-        F.min(volume).alias("leader"),
+        parts = s.select(*keys, gainer.alias("gainer"), volume.alias("leader"), F.inline("price_sums"))
+        parts = parts.toDF(*keys, "gainer", "leader", *bands, *sums).groupBy(*keys, *bands)
+        parts = parts.agg(*[F.sum(x).alias(x) for x in sums], F.min("gainer").alias("gainer"), F.min("leader").alias("leader"))
+    g = parts.groupBy(*keys).agg(
+        F.collect_list(F.struct(*bands, *sums)).alias("parts"), F.min("gainer").alias("gainer"), F.min("leader").alias("leader")
     )
+    start, end = ("start_band", "start_sum"), ("end_band", "end_sum")
+    industry_change = F.try_divide(combined(F.col("parts"), (*end, 1), (*start, -1)), combined(F.col("parts"), (*start, 1)))
     return g.select(
         "sector",
         "industry",
         F.col("year").cast("int").alias("year"),
-        rounded(_exact_change(F.col("start_sum"), F.col("end_sum")), 2).alias("industry_change"),
+        rounded(industry_change * F.lit(100.0), 2).alias("industry_change"),
         F.col("gainer.t").alias("top_gainer_ticker"),
         F.col("gainer.n").alias("top_gainer_name"),
         rounded(F.col("gainer.v"), 2).alias("top_gainer_change"),
@@ -79,7 +81,8 @@ def industry_report_from_summary(summary: DataFrame, method: str = "first_last")
 
 def industry_report(prices: DataFrame, listings: DataFrame, method: str = "first_last") -> DataFrame:
     """Job 2 on the stock data."""
-    return industry_report_from_summary(listed_summary(prices, listings), method)
+    summary = listed_summary(prices, listings, price_sums=method == "open_close")
+    return industry_report_from_summary(summary, method)
 
 
 def stock_vs_industry(stats: DataFrame, clean: DataFrame, report: DataFrame) -> DataFrame:

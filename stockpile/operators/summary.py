@@ -13,8 +13,8 @@ different closes, the lowest counts as first and the highest as last. Both
 come from ``min``/``max`` over ``(date, close)`` pairs, which Spark compares
 field by field.
 
-Sums of prices are kept as ``decimal(38,18)``: a double's shortest decimal
-form converts exactly, so the sums do not depend on partitioning or order.
+Sums of prices are exact (see :mod:`stockpile.functions.exact`), so they do not
+depend on partitioning or order. Only the queries that show them pay for them.
 """
 
 from __future__ import annotations
@@ -25,10 +25,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockpile.functions import year_of
+from stockpile.functions.exact import band, combined, in_band
 from stockpile.operators.listings import clean_listings
 
-PRICE_SUM = "decimal(38,18)"
-
 
 def _day_close() -> Column:
     return F.when(
@@ -36,21 +35,20 @@ def _day_close() -> Column:
     )
 
 
-def measures() -> dict[str, Column]:
-    """Every unrounded per-(ticker, year) measure, as aggregate expressions."""
-    return {
-        "first_close": F.min(_day_close()).getField("c"),
-        "last_close": F.max(_day_close()).getField("c"),
-        "min_close": F.min("close"),
-        "max_close": F.max("close"),
-        "min_price": F.min("low"),
-        "max_price": F.max("high"),
-        "total_volume": F.sum("volume"),
-        "n_volume": F.count("volume"),
-        "sum_open_exact": F.sum(F.col("open").cast(PRICE_SUM)),
-        "sum_close_exact": F.sum(F.col("close").cast(PRICE_SUM)),
-        "n_obs": F.count("close"),
-    }
+#: Every unrounded measure per ticker and year: what is aggregated, and how, be it over
+#: daily rows or over partial results.
+MEASURES = {
+    "first": (F.min, _day_close),
+    "last": (F.max, _day_close),
+    "min_close": (F.min, lambda: F.col("close")),
+    "max_close": (F.max, lambda: F.col("close")),
+    "min_price": (F.min, lambda: F.col("low")),
+    "max_price": (F.max, lambda: F.col("high")),
+    "total_volume": (F.sum, lambda: F.col("volume")),
+    "n_volume": (F.sum, lambda: F.col("volume").isNotNull().cast("long")),
+    "n_obs": (F.sum, lambda: F.col("close").isNotNull().cast("long")),
+}
+SUMMED = ("open", "close")
 
 
 def since_year(rows: DataFrame, min_year: int | None) -> DataFrame:
@@ -64,42 +62,54 @@ def since_year(rows: DataFrame, min_year: int | None) -> DataFrame:
 def aggregate_ticker_years(
     rows: DataFrame,
     min_year: int | None = None,
-    extra: dict[str, Column] | None = None,
+    labels: tuple[str, ...] = (),
     within: tuple[str, ...] = (),
+    price_sums: bool = False,
 ) -> DataFrame:
     """Group daily rows by ticker and year into the unrounded measures.
 
-    ``extra`` adds aggregate expressions over the same rows (for example the
-    smallest name when no listing table is joined). ``within`` names further
-    columns to group by.
+    ``labels`` are text columns of the rows that have one value per group, or
+    of which the smallest counts. ``within`` names further columns to group
+    by. ``price_sums`` adds ``price_sums``: the sums of opens and closes for
+    each pair of magnitudes among the group's rows, nearly always one.
     """
-    aggs = dict(measures())
-    if extra:
-        aggs.update(extra)
-    out = (
-        since_year(rows, min_year)
-        .withColumn("year", year_of("date"))
-        .groupBy("ticker", "year", *within)
-        .agg(*[c.alias(n) for n, c in aggs.items()])
-    )
-    return out.withColumn(
-        "avg_volume", F.try_divide(F.col("total_volume").cast("double"), F.col("n_volume"))
-    )
+    keys = ["ticker", "year", *within]
+    how = {name: (function, value()) for name, (function, value) in MEASURES.items()}
+    how |= {name: (F.min, F.col(name)) for name in labels}
+    out = since_year(rows, min_year).withColumn("year", year_of("date"))
+    if price_sums:
+        bands = [f"{name}_band" for name in SUMMED]
+        out = out.withColumns({f"{name}_band": band(F.col(name)) for name in SUMMED})
+        sums = [F.sum(in_band(F.col(name))).alias(f"{name}_sum") for name in SUMMED]
+        out = out.groupBy(*keys, *bands).agg(*[f(value).alias(name) for name, (f, value) in how.items()], *sums)
+        how = {name: (function, F.col(name)) for name, (function, _) in how.items()}
+        how["price_sums"] = F.collect_list, F.struct(*bands, *[f"{name}_sum" for name in SUMMED])
+    out = out.groupBy(*keys).agg(*[function(value).alias(name) for name, (function, value) in how.items()])
+    return out.withColumns(
+        {
+            "first_close": F.col("first.c"),
+            "last_close": F.col("last.c"),
+            "avg_volume": F.try_divide(F.col("total_volume").cast("double"), F.col("n_volume")),
+        }
+    ).drop("first", "last")
 
 
 def listed_summary(
-    prices: DataFrame, listings: DataFrame, min_year: int | None = None
+    prices: DataFrame, listings: DataFrame, min_year: int | None = None, price_sums: bool = False
 ) -> DataFrame:
     """Measures per ticker and year for tickers with one clean listing,
     with the listing's name, sector and industry."""
-    return aggregate_ticker_years(prices, min_year).join(
+    return aggregate_ticker_years(prices, min_year, price_sums=price_sums).join(
         clean_listings(listings), "ticker", "inner"
     )
 
 
 def ticker_year_summary(prices: DataFrame, listings: DataFrame) -> DataFrame:
     """Public form of the summary: every measure, sums as doubles."""
-    s = listed_summary(prices, listings)
+    s = listed_summary(prices, listings, price_sums=True)
+    sums = [
+        combined(F.col("price_sums"), (f"{name}_band", f"{name}_sum", 1)).alias(f"sum_{name}") for name in SUMMED
+    ]
     return s.select(
         "ticker",
         "year",
@@ -114,8 +124,7 @@ def ticker_year_summary(prices: DataFrame, listings: DataFrame) -> DataFrame:
         "max_price",
         "avg_volume",
         "total_volume",
-        F.col("sum_open_exact").cast("double").alias("sum_open"),
-        F.col("sum_close_exact").cast("double").alias("sum_close"),
+        *sums,
         "n_obs",
     )
 

@@ -74,7 +74,7 @@ def load_stock_lines_job(spark: SparkSession, input_path: str, output_dir: str,
 def _export_summary(rows: DataFrame, min_year: int | None = None) -> DataFrame:
     """Ticker-year measures of export rows; no listing is joined, so the
     name is the smallest one among the ticker-year's rows."""
-    return aggregate_ticker_years(rows, min_year, extra={"name": F.min("name")})
+    return aggregate_ticker_years(rows, min_year, labels=("name",))
 
 
 def yearly_stats_job(spark: SparkSession, input_path: str, output_dir: str, fmt: str = "parquet") -> DataFrame:
@@ -94,7 +94,7 @@ def industry_report_job(spark: SparkSession, input_path: str, output_dir: str, f
     industry with the lines that name it."""
     rows, _ = split_export(read_lines(spark, input_path, fmt), f"{output_dir}/parsed")
     rows = rows.where("sector IS NOT NULL AND industry IS NOT NULL")
-    summary = aggregate_ticker_years(rows, extra={"name": F.min("name")}, within=("sector", "industry"))
+    summary = aggregate_ticker_years(rows, labels=("name",), within=("sector", "industry"))
     write_parquet(industry_report_from_summary(summary), f"{output_dir}/industry_report")
     report = spark.read.parquet(f"{output_dir}/industry_report")
     write_report(industry_report_lines(report), f"{output_dir}/report")
@@ -141,8 +141,7 @@ def run_jobs_on_stock(spark: SparkSession, stock: DataFrame, output_dir: str, jo
 def _stock_summary(stock: DataFrame, min_year: int | None = None) -> DataFrame:
     """Measures of prepared stock rows; listing columns are constant per
     ticker, so they are taken once per ticker-year after aggregation."""
-    listing = {c: F.min(c) for c in ("name", "sector", "industry")}
-    return aggregate_ticker_years(stock, min_year, extra=listing)
+    return aggregate_ticker_years(stock, min_year, labels=("name", "sector", "industry"))
 
 
 def time_jobs(spark: SparkSession, stock: DataFrame, output_dir: str) -> list[tuple[str, float, int]]:
