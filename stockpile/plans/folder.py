@@ -25,7 +25,7 @@ from stockpile.operators import (
 )
 from stockpile.plans import jobs, refresh
 from stockpile.sources import read_listings, read_price_feed, read_prices, read_stock_lines, sinks, text
-from stockpile.sources.export import read_export_text
+from stockpile.sources.export import read_stock_data
 from stockpile.sources.export import load_stock_lines as _load_lines
 from stockpile.sources.export import stock_lines_quarantine as _quarantine
 from stockpile.sources.tables import table_path
@@ -45,7 +45,7 @@ def listing_conflicts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def prepare_stock_data(spark: SparkSession, folder: str) -> DataFrame:
-    """Prepare the stock data, write it as text and Parquet, and read the text back."""
+    """Prepare the stock data, and write it as text and Parquet."""
     out = storage.fresh_dir(spark, "prepare-stock-data")
     return jobs.prepare_stock_data_job(spark, table_path(folder, "daily_prices"), table_path(folder, "listings"), out)
 
@@ -268,7 +268,7 @@ def stock_data_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
     the export parser."""
     path = storage.fresh_dir(spark, "stock-data")
     sinks.write_delimited(prepare.prepare_stock_data(*_pl(spark, folder)), path, sep=";")
-    return _load_lines(read_export_text(spark, path)).drop("source_file", "line_no")
+    return read_stock_data(spark, path)
 
 
 def feed_restatements(spark: SparkSession, folder: str) -> DataFrame:

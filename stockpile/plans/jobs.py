@@ -20,9 +20,10 @@ from stockpile.operators.reports import industry_report_lines, trend_report_line
 from stockpile.operators.summary import aggregate_ticker_years, listed_summary
 from stockpile.operators.trends import TREND_START, shared_trends_from_summary
 from stockpile.operators.yearly import yearly_stats_from_summary
-from stockpile.schemas import LISTINGS, PRICES
-from stockpile.sources.export import read_export_text, split_export
-from stockpile.sources.sinks import publish, unpublish, write_parquet, write_report
+from stockpile.schemas import LISTINGS, PRICES, STOCK_COLUMNS
+from stockpile.sources.export import split_export
+from stockpile.sources.records import read_lines as read_text_lines, read_records
+from stockpile.sources.sinks import publish, unpublish, write_delimited, write_parquet, write_report
 from stockpile.sources.text import split_csv
 
 
@@ -32,7 +33,7 @@ def read_lines(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFram
     if fmt == "parquet":
         return spark.read.parquet(path).select("source_file", "line_no", "line")
     if fmt == "text":
-        return read_export_text(spark, path)
+        return read_text_lines(spark, path)
     raise ValueError(f"unknown format {fmt!r}")
 
 
@@ -42,26 +43,24 @@ def prepare_stock_data_job(
     """Preparation end to end: writes tickers with conflicting listings to
     ``held_out_listings``, the stock data as semicolon-separated text with a
     header to ``stock_data/text`` and as Parquet to ``stock_data/parquet``.
-    Returns the text read back with the export parser, which must give the
-    same rows.
+    Returns the rows of the Parquet files; the text reads back to the same ones
+    with :func:`stockpile.sources.export.read_stock_data`.
 
     With ``fmt='csv'`` the inputs are the raw comma-separated files; lines
     that don't fit the declared columns are quarantined under ``raw_prices``
     and ``raw_listings``."""
-    from stockpile.sources.export import read_stock_data
-    from stockpile.sources.sinks import write_delimited
-
     if fmt == "csv":
         prices = split_csv(spark, prices_path, PRICES, f"{output_dir}/raw_prices")
-        listings = split_csv(spark, listings_path, LISTINGS, f"{output_dir}/raw_listings", multi_line=True)
+        listings = split_csv(spark, listings_path, LISTINGS, f"{output_dir}/raw_listings")
     elif fmt == "parquet":
         prices, listings = spark.read.parquet(prices_path), spark.read.parquet(listings_path)
     else:
         raise ValueError(f"unknown format {fmt!r}")
     stock = prepare_stock_data(prices, listings, held_out_path=f"{output_dir}/held_out_listings")
     write_parquet(stock, f"{output_dir}/stock_data/parquet")
-    write_delimited(spark.read.parquet(f"{output_dir}/stock_data/parquet"), f"{output_dir}/stock_data/text")
-    return read_stock_data(spark, f"{output_dir}/stock_data/text")
+    stock = spark.read.parquet(f"{output_dir}/stock_data/parquet")
+    write_delimited(stock, f"{output_dir}/stock_data/text")
+    return stock
 
 
 def load_stock_lines_job(spark: SparkSession, input_path: str, output_dir: str, fmt: str = "parquet") -> DataFrame:
@@ -71,6 +70,14 @@ def load_stock_lines_job(spark: SparkSession, input_path: str, output_dir: str,
     return rows
 
 
+def load_export_records_job(spark: SparkSession, input_path: str, output_dir: str) -> DataFrame:
+    """Like :func:`load_stock_lines_job` for text files whose quoted fields may
+    hold line breaks. A malformed record is quarantined whole, and an empty
+    field without quotes is NULL."""
+    rows, _ = split_export(read_records(spark, input_path), f"{output_dir}/parsed", missing_text=True)
+    return rows.select(*STOCK_COLUMNS)
+
+
 def _export_summary(rows: DataFrame, min_year: int | None = None) -> DataFrame:
     """Ticker-year measures of export rows; no listing is joined, so the
     name is the smallest one among the ticker-year's rows."""

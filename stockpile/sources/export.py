@@ -10,19 +10,20 @@ in one pass, partitioned by outcome.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockpile.functions import missing_word_to_null
 from stockpile.schemas import STOCK_COLUMNS
+from stockpile.sources.records import read_records
 
 # The export's header line, matched in any case.
 EXPORT_HEADER = "ticker;open;close;low;high;volume;date;exchange;name;sector;industry"
 
 # One field, preceded by ';': a whole quoted field, or anything up to the next ';'.
 # The possessive groups keep Java's matcher from recursing once per character.
-_FIELD = r';("[^"]*+(?:""[^"]*+)*+"(?=;|$)|[^;]*)'
-_QUOTED = r'^"[^"]*+(?:""[^"]*+)*+"$'
+_FIELD = r';("[^"]*+(?:""[^"]*+)*+"(?=;|\z)|[^;]*)'
+_QUOTED = r'^"[^"]*+(?:""[^"]*+)*+"\z'
 _SURROUNDING_SPACE = " \t\r\n"
 _DECIMAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 _WHOLE = r"^[+-]?[0-9]+$"
@@ -41,12 +42,13 @@ def _number_ok(f: Column, pattern: str) -> Column:
     return (f == "") | f.rlike(pattern)
 
 
-def parse_export(lines: DataFrame) -> DataFrame:
+def parse_export(lines: DataFrame, missing_text: bool = False) -> DataFrame:
     """Parse ``(source_file, line_no, line)`` rows into typed stock columns.
 
     Adds ``status`` ('header', 'valid' or 'malformed') and ``reason``, the
     first failed check: 'empty', 'field_count', 'no_ticker', 'bad_date',
-    'bad_number'. The work is a chain of projections, each naming its
+    'bad_number'. With ``missing_text``, an exchange or name without any text
+    is NULL, and only "" is empty text. The work is a chain of projections, each naming its
     results, so every check is evaluated once per line.
     """
     keep = ["source_file", "line_no", "line"]
@@ -59,7 +61,9 @@ def parse_export(lines: DataFrame) -> DataFrame:
         *keep, "_s", F.size("_f").alias("_n"),
         *[F.get(F.col("_f"), i).alias(f"_q_{n}") for i, n in enumerate(STOCK_COLUMNS)],
     )
-    step = step.select(*keep, "_s", "_n", *[_unquote(F.col(f"_q_{n}")).alias(f"_{n}") for n in STOCK_COLUMNS])
+    texts = ("exchange", "name") if missing_text else ()
+    present = lambda n: F.when(F.col(f"_q_{n}") != "", _unquote(F.col(f"_q_{n}"))) if n in texts else _unquote(F.col(f"_q_{n}"))
+    step = step.select(*keep, "_s", "_n", *[present(n).alias(f"_{n}") for n in STOCK_COLUMNS])
     fields = [f"_{n}" for n in STOCK_COLUMNS]
 
     parsed_date = F.try_to_date(F.col("_date"), "yyyy-MM-dd")
@@ -130,46 +134,18 @@ def stock_lines_quarantine(lines: DataFrame) -> DataFrame:
     return quarantined(parse_export(lines))
 
 
-def split_export(lines: DataFrame, out_dir: str) -> tuple[DataFrame, DataFrame]:
+def split_export(lines: DataFrame, out_dir: str, missing_text: bool = False) -> tuple[DataFrame, DataFrame]:
     """Parse once and write valid rows and quarantined lines in a single pass,
     partitioned by outcome under ``out_dir``; returns (rows, quarantine)."""
-    parsed = parse_export(lines).where(F.col("status") != "header")
+    parsed = parse_export(lines, missing_text).where(F.col("status") != "header")
     parsed.write.mode("overwrite").partitionBy("status").parquet(out_dir)
     spark = lines.sparkSession
     back = spark.read.parquet(out_dir)
     return valid_rows(back), quarantined(back)
 
 
-def read_export_text(spark: SparkSession, path: str) -> DataFrame:
-    """Read export text files into ``(source_file, line_no, line)``.
-
-    Files are split into blocks and read in parallel. Rows of one block are
-    read consecutively by one task, so a line's number is its offset from the
-    block's first row id plus the number of lines in the file's earlier
-    blocks; both come from a small table with one row per block, and the
-    lines themselves are never shuffled or sorted.
-    """
-    raw = spark.read.text(path).select(
-        F.input_file_name().alias("source_file"),
-        F.input_file_block_start().alias("_block"),
-        F.monotonically_increasing_id().alias("_id"),
-        F.col("value").alias("line"),
-    )
-    blocks = raw.groupBy("source_file", "_block").agg(
-        F.min("_id").alias("_first"), F.count(F.lit(1)).alias("_n")
-    )
-    earlier = Window.partitionBy("source_file").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    blocks = blocks.select(
-        "source_file", "_block", "_first", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before")
-    )
-    return raw.join(blocks, ["source_file", "_block"]).select(
-        "source_file",
-        (F.col("_before") + F.col("_id") - F.col("_first") + 1).cast("long").alias("line_no"),
-        "line",
-    )
-
-
 def read_stock_data(spark: SparkSession, path: str) -> DataFrame:
-    """The typed eleven-column stock data from semicolon export text files;
-    malformed lines are left out (see :func:`stock_lines_quarantine`)."""
-    return load_stock_lines(read_export_text(spark, path)).select(*STOCK_COLUMNS)
+    """The typed eleven-column stock data from text that
+    :func:`stockpile.sources.sinks.write_delimited` wrote, line breaks in names
+    included; malformed records are left out (see :func:`split_export`)."""
+    return valid_rows(parse_export(read_records(spark, path), missing_text=True)).select(*STOCK_COLUMNS)

@@ -24,7 +24,7 @@ def write_delimited(
     leading or trailing white space, are quoted, inner quotes doubled; NULL is
     an empty field and empty text is written as "". Lines are built here
     because Spark's own writer has no rule for white space at the edges. Each
-    file starts with the header; the file of an empty table is empty.
+    file starts with the header; an empty table gives a file with only that.
     """
     line = F.concat_ws(sep, *[_field(c, sep) for c in df.columns])
     if header:
@@ -32,6 +32,9 @@ def write_delimited(
         first = F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1) == 0
         line = F.concat(F.when(first, sep.join(df.columns) + "\n").otherwise(""), line)
     df.select(line.alias("line")).write.mode(mode).text(path)
+    spark = df.sparkSession
+    if header and spark.read.text(path).isEmpty():
+        spark.createDataFrame([(sep.join(df.columns),)], "line string").coalesce(1).write.mode("append").text(path)
 
 
 def write_parquet(df: DataFrame, path: str, mode: str = "overwrite") -> None:

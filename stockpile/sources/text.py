@@ -4,34 +4,22 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from stockpile.functions import missing_word_to_null
 from stockpile.schemas import LISTINGS, PRICES
-
-
-def _reader(spark: SparkSession, sep: str):
-    return (
-        spark.read.option("header", True)
-        .option("sep", sep)
-        .option("quote", '"')
-        .option("escape", '"')
-        .option("nullValue", "")
-        .option("dateFormat", "yyyy-MM-dd")
-        .option("mode", "FAILFAST")
-    )
+from stockpile.sources.records import read_delimited_records
 
 
 def read_prices_csv(spark: SparkSession, path: str) -> DataFrame:
     """The comma-separated price file, read with the declared schema."""
-    return _reader(spark, ",").schema(PRICES).csv(path)
+    return read_delimited_records(spark, path, PRICES).select(*PRICES.names)
 
 
 def read_listings_csv(spark: SparkSession, path: str) -> DataFrame:
     """The comma-separated listing file as five text columns; names may hold
-    commas and quotes. Empty and 'N/A' classifications become NULL."""
-    df = _reader(spark, ",").schema(LISTINGS).csv(path)
-    return df.select(
+    commas, quotes and line breaks. Empty and 'N/A' classifications become NULL."""
+    return read_delimited_records(spark, path, LISTINGS).select(
         "ticker",
         "exchange",
         "name",
@@ -40,22 +28,13 @@ def read_listings_csv(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def split_csv(spark: SparkSession, path: str, schema: StructType, out_dir: str, multi_line: bool = False) -> DataFrame:
+def split_csv(spark: SparkSession, path: str, schema: StructType, out_dir: str) -> DataFrame:
     """The rows of a comma-separated file that fit the declared schema.
 
     The file is parsed once and written under ``out_dir``: fitting rows to
-    ``status=valid``, other lines as they stand to ``status=malformed``.
-    ``multi_line`` allows line breaks in quoted fields, but reads each file in
-    one task, so it suits small files only.
+    ``status=valid``, other records as they stand to ``status=malformed``.
     """
-    parsed = (
-        _reader(spark, ",")
-        .option("mode", "PERMISSIVE")
-        .option("columnNameOfCorruptRecord", "malformed_line")
-        .option("multiLine", multi_line)
-        .schema(StructType([*schema, StructField("malformed_line", StringType())]))
-        .csv(path)
-    )
+    parsed = read_delimited_records(spark, path, schema)
     parsed = parsed.withColumn("status", F.when(F.col("malformed_line").isNull(), "valid").otherwise("malformed"))
     parsed.write.mode("overwrite").partitionBy("status").parquet(out_dir)
     written = spark.read.schema(parsed.schema).parquet(out_dir)
