@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from stockpile import storage
 from stockpile.operators import (
     feed,
+    history,
     industry,
     listings,
     prepare,
@@ -289,6 +290,31 @@ def refresh_shared_trends(spark: SparkSession, folder: str) -> DataFrame:
     return refresh.refresh_shared_trends(spark, *_pl(spark, folder), read_price_feed(spark, folder), out)
 
 
+def refresh_all_reports(spark: SparkSession, folder: str) -> DataFrame:
+    out = storage.fresh_dir(spark, "all-reports")
+    return refresh.refresh_all_reports(spark, *_pl(spark, folder), read_price_feed(spark, folder), out)
+
+
+def _merged_table(spark: SparkSession, folder: str) -> str:
+    """A price table of its own with the folder's history and feed."""
+    table = storage.fresh_dir(spark, "merged-prices")
+    refresh.write_price_table(read_prices(spark, folder), table)
+    refresh.upsert_feed(spark, table, read_price_feed(spark, folder))
+    return table
+
+
+def price_history_versions(spark: SparkSession, folder: str) -> DataFrame:
+    return refresh.read_price_versions(spark, _merged_table(spark, folder))
+
+
+def history_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    return history.history_gaps(refresh.read_price_table(spark, _merged_table(spark, folder)))
+
+
+def industry_index(spark: SparkSession, folder: str) -> DataFrame:
+    return history.industry_index(clean_prices(spark, folder), listings.clean_listings(read_listings(spark, folder)))
+
+
 def run_all_jobs(spark: SparkSession, folder: str) -> DataFrame:
     out = storage.fresh_dir(spark, "all-jobs")
     return jobs.run_all_jobs(spark, table_path(folder, "daily_prices"), table_path(folder, "listings"), out)

@@ -175,15 +175,19 @@ class ChangeLog:
         """Make ``batch`` the newest readable one, once all its tables are written."""
         write_text_file(self.spark, f"{self.base}/_current", str(batch))
 
-    def read(self, table: str, keys: list[str], where=None, batch: int | None = None):
-        """The table as of ``batch`` (default: the current one): for each key,
-        its row from the newest batch. ``where`` filters rows before that
-        choice and reaches the Parquet scan."""
+    def all_rows(self, table: str, batch: int | None = None):
+        """What all batches up to ``batch`` (default: the current one) wrote, with the number of each row's batch."""
         last = self.current() if batch is None else batch
         if last is None:
             raise FileNotFoundError(f"no committed batch under {self.base}")
         root = f"{self.base}/{table}"
-        rows = self.spark.read.option("basePath", root).parquet(root).where(F.col("batch") <= last)
+        return self.spark.read.option("basePath", root).parquet(root).where(F.col("batch") <= last)
+
+    def read(self, table: str, keys: list[str], where=None, batch: int | None = None):
+        """The table as of ``batch`` (default: the current one): for each key,
+        its row from the newest batch. ``where`` filters rows before that
+        choice and reaches the Parquet scan."""
+        rows = self.all_rows(table, batch)
         if where is not None:
             rows = rows.where(where)
         values = [c for c in rows.columns if c not in keys and c != "batch"]
