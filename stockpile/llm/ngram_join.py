@@ -35,7 +35,7 @@ from pyspark.sql import functions as F
 
 from stockpile.llm.components import connected
 from stockpile.llm.shingles import run_hashes
-from stockpile.llm.texts import MAX_BROADCAST_IDS, only_listed, read_documents, small_side, written
+from stockpile.llm.texts import MAX_BROADCAST_IDS, only_listed, read_documents, small_side, with_own_ids, written
 
 WORDS = 4
 #: Documents link when 100 * shared >= PERCENT * union.
@@ -284,9 +284,24 @@ def join_documents(docs: DataFrame, words: int = WORDS, percent: int = PERCENT)
     document's own included; ``n_links`` is the number of other documents that
     it links to itself, copies included. A text with fewer than ``words`` words is one
     n-gram; NULL, empty and blank texts have an empty set and link with
-    nothing. Repeated rows are copies and come back as often. An empty table
-    gives an empty result.
+    nothing. Rows with a NULL or repeated doc_id are documents of their own; a
+    component of which no doc_id is known has none either. An empty table gives an
+    empty result. ``percent`` must be 50 or more.
     """
+    if not 50 <= percent <= 100:
+        raise ValueError("percent must lie between 50 and 100")
+    rows = with_own_ids(docs.select("doc_id", "text"))
+    found = join_rows(rows, words, percent).withColumnRenamed("doc_id", "row_id")
+    given = rows.select(F.col("doc_id").alias("row_id"), F.col("given_id").alias("doc_id"))
+    if rows.where("NOT doc_id <=> given_id").isEmpty():
+        return found.withColumnRenamed("row_id", "doc_id")
+    named = written(found.join(given, "row_id"), "joined-rows")
+    least = named.groupBy("component_id").agg(F.min("doc_id").alias("least"))
+    return named.join(least, "component_id").select("doc_id", "n_shingles", F.col("least").alias("component_id"), "n_links")
+
+
+def join_rows(docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """:func:`join_documents` for rows whose doc_id is their own."""
     measured = written(_rows(docs, words, percent, _common_ngrams(docs, words)), "ngram-rows")
     classes = written(
         measured.where("size > 0").groupBy("size", "digest").agg(F.min("doc_id").alias("first"), F.count("*").alias("copies")),

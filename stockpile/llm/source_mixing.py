@@ -8,9 +8,10 @@ is left to the level above, since a parent is never given more than all its
 children can take.
 
 Each source then contributes whole epochs and, for the rest, the first
-documents of one more epoch in a seeded random order, up to its budget. The end
-of that prefix is a single number per source, the place in the random order, so
-texts are never shuffled.
+documents of one more epoch, up to its budget. Every epoch has a random order of
+its own, from the seed and the epoch's number; ``place`` is a document's place in
+it. The end of the prefix is a single number per source, so texts are never
+shuffled.
 """
 
 from __future__ import annotations
@@ -48,6 +49,11 @@ def token_count(text: Column) -> Column:
     return F.when(words[0] == "", 0).otherwise(F.size(words)).cast("bigint")
 
 
+def place_in_epoch(seed: int, epoch: Column) -> Column:
+    """A document's place in the random order of an epoch, from 0 to below 2**63."""
+    return F.shiftrightunsigned(F.xxhash64(F.lit(seed), epoch.cast("bigint"), F.col("doc_id").cast("bigint")), 1)
+
+
 def shared_out(nodes: DataFrame, parents: list[str], name: str) -> DataFrame:
     """Split each parent's ``budget`` among its nodes by ``weight``, none above its ``supply``.
 
@@ -86,7 +92,7 @@ def leaf_budgets(leaves: DataFrame, budget_share: float, max_epochs: int) -> Dat
     return budgets
 
 
-def prefix_ends(measured: DataFrame, plan: DataFrame) -> DataFrame:
+def prefix_ends(measured: DataFrame, plan: DataFrame, seed: int) -> DataFrame:
     """Per source, the place in the random order of the first document that its last epoch can't hold.
 
     The order runs through buckets of bounded size; only the one in which a
@@ -94,7 +100,7 @@ def prefix_ends(measured: DataFrame, plan: DataFrame) -> DataFrame:
     """
     path = list(LEVELS)
     bucket = F.floor(F.col("place") / F.lit(2.0**63) * F.col("buckets"))
-    dealt = measured.join(plan, path).withColumn("bucket", bucket)
+    dealt = measured.join(plan, path).withColumn("place", place_in_epoch(seed, F.col("epochs"))).withColumn("bucket", bucket)
     sums = dealt.groupBy(*path, "bucket", "rest").agg(F.sum("tokens").alias("tokens"))
     through = F.sum("tokens").over(Window.partitionBy(*path).orderBy("bucket"))
     last = (
@@ -113,20 +119,20 @@ def prefix_ends(measured: DataFrame, plan: DataFrame) -> DataFrame:
 
 
 def draw(docs: DataFrame, budget_share: float = 1.0, max_epochs: int = MAX_EPOCHS, seed: int = SEED) -> DataFrame:
-    """The drawn documents with all their columns and ``epoch``, counted from 0.
+    """The drawn documents with all their columns, ``epoch``, counted from 0, and ``place`` in its order.
 
     ``budget_share`` sizes the mix by the corpus: 1.0 draws as many tokens as
     it has. Documents need ``doc_id``, ``text``, ``lang`` and ``source``; NULL
     languages and sources form leaves of their own, and texts without words
-    cost nothing. Repeated rows are drawn together. A column ``epoch`` of the
-    input is replaced. An empty table gives an empty result.
+    cost nothing. Rows that repeat a doc_id, NULL included, are drawn together.
+    Columns ``epoch`` and ``place`` of the input are replaced. An empty table
+    gives an empty result.
     """
     path = list(LEVELS)
-    place = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 1)
     leaf = leaf_columns()
     measured = written(
         docs.select(
-            place.alias("place"), token_count(F.col("text")).alias("tokens"), *[leaf[n].alias(n) for n in path]
+            "doc_id", token_count(F.col("text")).alias("tokens"), *[leaf[n].alias(n) for n in path]
         ),
         "token-counts",
     )
@@ -139,11 +145,11 @@ def draw(docs: DataFrame, budget_share: float = 1.0, max_epochs: int = MAX_EPOCH
         F.ceil(F.col("rows") / BUCKET_ROWS).alias("buckets"),
     )
     plan = small_side(written(plan, "leaf-plan"))
-    ends = plan.join(prefix_ends(measured, plan), path, "left")
+    ends = plan.join(prefix_ends(measured, plan, seed), path, "left")
     ends = written(ends.select(*[F.col(n).alias(f"_leaf_{n}") for n in path], "epochs", "end"), "prefix-ends")
-    one_more = F.col("_plan.end").isNull() | (place < F.col("_plan.end"))
+    one_more = F.col("_plan.end").isNull() | (place_in_epoch(seed, F.col("_plan.epochs")) < F.col("_plan.end"))
     times = F.least(F.col("_plan.epochs") + one_more.cast("int"), F.lit(max_epochs)).cast("int")
-    kept = [c for c in docs.columns if c != "epoch"]
+    kept = [c for c in docs.columns if c not in ("epoch", "place")]
     return (
         docs.withColumns({f"_leaf_{n}": leaf[n] for n in path})
         .join(
@@ -153,9 +159,10 @@ def draw(docs: DataFrame, budget_share: float = 1.0, max_epochs: int = MAX_EPOCH
         .withColumn("_times", times)
         .where("_times > 0")
         .select(*kept, F.explode(F.sequence(F.lit(0), F.col("_times") - 1)).alias("epoch"))
+        .withColumn("place", place_in_epoch(seed, F.col("epoch")))
     )
 
 
 def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """The mix of a folder's corpus: each drawn document's id, language, source and epoch."""
-    return draw(read_documents(spark, folder)).select("doc_id", "lang", "source", "epoch")
+    """The mix of a folder's corpus: each drawn document's id, language, source, epoch and place."""
+    return draw(read_documents(spark, folder)).select("doc_id", "lang", "source", "epoch", "place")

@@ -3,10 +3,12 @@
 A full suffix array has an entry for every word. This one retains only suffixes
 that start at content-selected positions, minimisers, chosen so that any
 passage of ``PASSAGE`` words holds one with its first ``HEAD`` words inside.
-Brought into order by the hash of these words, suffixes with equal heads are
-neighbours. Each match is then extended to the left and right, by comparing all
-stretches of ``PASSAGE`` words around it, and overlapping stretches are joined
-to the longest passages.
+They are sorted over the cluster by the hash of these words, so that suffixes with
+equal heads are neighbours, and compared with their neighbours. Each match is then
+extended to the left and right: all stretches of ``PASSAGE`` words around it are
+sorted and compared in the same way, and overlapping ones are joined to the longest
+passages. Suffixes that very many documents share take up several sorted parts;
+where one part ends and the next begins, what both hold is compared by itself.
 
 Words are separated by ASCII white space, with A-Z lower-cased.
 """
@@ -21,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stockpile.llm.shingles import run_hashes
-from stockpile.llm.texts import read_documents, written
+from stockpile.llm.texts import read_documents, with_own_ids, written
 
 PASSAGE = 50
 HEAD = 16
@@ -74,10 +76,58 @@ def _stretches(texts: DataFrame, passage: int, head: int) -> DataFrame:
     return texts.select("doc_id", "text", "positions").mapInArrow(run, "doc_id bigint, stretch bigint, start bigint")
 
 
+def _shared(key: str, columns: list[str]):
+    """A function over sorted parts: rows whose key stands beside another document's.
+
+    ``first_doc_id`` and ``last`` are the ends of the run of rows with the same
+    key. A part's first and last run may go on in the next one, so they are kept
+    whatever they hold, with ``edge`` set.
+    """
+    at, doc = columns.index(key), columns.index("doc_id")
+
+    def found(run: np.ndarray, edge: bool) -> pa.RecordBatch:
+        starts = np.flatnonzero(np.diff(run[:, at], prepend=run[0, at] - 1))
+        sizes = np.diff(starts, append=len(run))
+        first, last = (np.repeat(run[ends, doc], sizes) for ends in (starts, starts + sizes - 1))
+        kept = edge | (first != last)
+        values = [*run[kept].T, first[kept], last[kept]]
+        return pa.RecordBatch.from_arrays(
+            [*[pa.array(v) for v in values], pa.array(np.full(kept.sum(), edge))], [*columns, "first_doc_id", "last", "edge"]
+        )
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        open_: list[np.ndarray] = []
+        first = True
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            rows = np.stack([c.to_numpy() for c in batch.columns], axis=1)
+            changes = np.flatnonzero(np.diff(rows[:, at], prepend=open_[-1][-1, at] if open_ else rows[0, at]))
+            if len(changes):
+                yield found(np.concatenate([*open_, rows[: changes[0]]]), first)
+                if len(changes) > 1:
+                    yield found(rows[changes[0] : changes[-1]], False)
+                open_, first = [], False
+                rows = rows[changes[-1] :]
+            open_.append(rows)
+        if open_:
+            yield found(np.concatenate(open_), True)
+
+    return compare
+
+
 def _in_several(rows: DataFrame, key: str) -> DataFrame:
     """Rows whose key stands in more than one document, with the smallest doc_id that has it."""
-    held = rows.groupBy(key).agg(F.min("doc_id").alias("first_doc_id"), F.max("doc_id").alias("last"))
-    return rows.join(held.where("first_doc_id != last").drop("last"), key)
+    order = [key, "doc_id"]
+    ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    fields = ", ".join(f"{c} bigint" for c in [*rows.columns, "first_doc_id", "last"])
+    found = written(ordered.mapInArrow(_shared(key, rows.columns), f"{fields}, edge boolean"), "neighbours")
+    edges = found.where("edge")
+    runs = edges.groupBy(key).agg(F.min("first_doc_id").alias("first_doc_id"), F.max("last").alias("last"))
+    # At most two runs for each sorted part.
+    runs = F.broadcast(runs.where("first_doc_id != last").drop("last"))
+    columns = [*rows.columns, "first_doc_id"]
+    return found.where("NOT edge").select(*columns).unionByName(edges.drop("first_doc_id").join(runs, key).select(*columns))
 
 
 def repeated_passages(docs: DataFrame, passage: int = PASSAGE, head: int = HEAD) -> DataFrame:
@@ -86,10 +136,24 @@ def repeated_passages(docs: DataFrame, passage: int = PASSAGE, head: int = HEAD)
     ``start_word`` and ``end_word`` (exclusive) count words from 0;
     ``first_doc_id`` is the smallest document that holds a part of the passage
     of full length, and may be the document itself. Texts that are NULL or
-    shorter than a passage have no rows. Rows that repeat a doc_id count as one
-    document. An empty table gives an empty result.
+    shorter than a passage have no rows. Rows with a NULL or repeated doc_id are
+    documents of their own; of those, ``first_doc_id`` names the one delivered
+    first. An empty table gives an empty result.
     """
-    texts = docs.select(F.col("doc_id").cast("bigint"), "text").where("text IS NOT NULL")
+    rows = with_own_ids(docs.select("doc_id", "text"))
+    found = passages_of_rows(rows.select("doc_id", "text"), passage, head)
+    if rows.where("NOT doc_id <=> given_id").isEmpty():
+        return found
+    found = written(found.withColumnsRenamed({"doc_id": "row_id", "first_doc_id": "first_row"}), "passages-of-rows")
+    names = lambda row, name: rows.select(F.col("doc_id").alias(row), F.col("given_id").alias(name))
+    return found.join(names("row_id", "doc_id"), "row_id").join(names("first_row", "first_doc_id"), "first_row").select(
+        "doc_id", "start_word", "end_word", "first_doc_id"
+    )
+
+
+def passages_of_rows(docs: DataFrame, passage: int, head: int) -> DataFrame:
+    """:func:`repeated_passages` for rows whose doc_id is their own."""
+    texts = docs.where("text IS NOT NULL")
     suffixes = written(_suffixes(texts, passage, head), "sparse-suffixes")
     positions = _in_several(suffixes, "head").groupBy("doc_id").agg(F.collect_set("at").alias("positions"))
     positions = written(positions, "matched-positions")

@@ -74,3 +74,16 @@ def small_side(df: DataFrame, most: int = MAX_BROADCAST_ROWS) -> DataFrame:
 def only_listed(rows: DataFrame, ids: DataFrame) -> DataFrame:
     """The rows whose ``doc_id`` is in a written list of ids."""
     return rows.join(small_side(ids.select("doc_id"), MAX_BROADCAST_IDS), "doc_id", "left_semi").select(*rows.columns)
+
+
+def with_own_ids(docs: DataFrame) -> DataFrame:
+    """The documents with a ``doc_id`` that no other row has, and the one they came with as ``given_id``.
+
+    Where no id is NULL or repeated, ids stay as they are and nothing is written.
+    """
+    given = F.col("doc_id").cast("bigint")
+    rows = docs.withColumn("given_id", given)
+    repeated = rows.groupBy("given_id").agg(F.count("*").alias("n")).where("given_id IS NULL OR n > 1")
+    if repeated.isEmpty():
+        return rows.withColumn("doc_id", given)
+    return written(rows.withColumn("doc_id", F.monotonically_increasing_id()), "numbered-documents")

@@ -80,6 +80,15 @@ def test_ngram_join_links_like_all_pairs(docs, rows, nothing):
     assert ngram_join.join_documents(nothing).count() == 0
 
 
+def test_rows_without_ids_of_their_own_are_joined(spark):
+    text = " ".join(words(1, 50))
+    rows = [(None, text), (3, text), (3, "something else"), (9, text), (None, None)]
+    found = ngram_join.join_documents(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert sorted(map(str, map(tuple, found))) == sorted(
+        map(str, [(None, 47, 3, 2), (3, 47, 3, 2), (3, 1, 3, 0), (9, 47, 3, 2), (None, 0, None, 0)])
+    )
+
+
 def test_large_families_are_joined_in_parts(docs, monkeypatch):
     whole = by_id(ngram_join.join_documents(docs))
     monkeypatch.setattr(ngram_join, "PART_DOCUMENTS", 1)
