@@ -13,10 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockpile.llm import ngram_join, packing, personal_data, quality_rules, source_mixing
-from stockpile.llm.texts import only_listed, read_documents, written
-
-#: Share of the cleaned corpus's tokens that the mix draws.
-MIX_SHARE = 0.8
+from stockpile.llm.texts import only_listed, read_documents, with_own_ids, written
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -25,10 +22,16 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document, the one with the smallest id, of each group whose 5-word n-grams overlap by 80 percent."""
-    groups = ngram_join.join_documents(docs, words=5, percent=80)
+    """One document, the one with the smallest id, of each group whose 5-word n-grams overlap by 80 percent.
+
+    Rows with a NULL or repeated id are documents of their own: one of them
+    stays if no other row of its group does.
+    """
+    rows = with_own_ids(docs)
+    groups = ngram_join.join_rows(rows, words=5, percent=80)
     kept = written(groups.where("doc_id = component_id").select("doc_id"), "kept")
-    return only_listed(docs, kept)
+    given = docs.schema["doc_id"].dataType
+    return only_listed(rows, kept).withColumn("doc_id", F.col("given_id").cast(given)).select(*docs.columns)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -38,8 +41,11 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents drawn by the target weights of their languages and sources, each once at most."""
-    return source_mixing.draw(docs, budget_share=MIX_SHARE, max_epochs=1).select(*docs.columns)
+    """As many tokens as the documents have, by the target weights of their languages and sources.
+
+    Documents of scarce languages and sources come several times, some of others not at all.
+    """
+    return source_mixing.draw(docs).select(*docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
