@@ -122,12 +122,11 @@ def _in_several(rows: DataFrame, key: str) -> DataFrame:
     ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
     fields = ", ".join(f"{c} bigint" for c in [*rows.columns, "first_doc_id", "last"])
     found = written(ordered.mapInArrow(_shared(key, rows.columns), f"{fields}, edge boolean"), "neighbours")
-    edges = found.where("edge")
-    runs = edges.groupBy(key).agg(F.min("first_doc_id").alias("first_doc_id"), F.max("last").alias("last"))
+    runs = found.where("edge").groupBy(key).agg(F.min("first_doc_id").alias("first_of_run"), F.max("last").alias("last"))
     # At most two runs for each sorted part.
-    runs = F.broadcast(runs.where("first_doc_id != last").drop("last"))
-    columns = [*rows.columns, "first_doc_id"]
-    return found.where("NOT edge").select(*columns).unionByName(edges.drop("first_doc_id").join(runs, key).select(*columns))
+    runs = F.broadcast(runs.where("first_of_run != last").drop("last"))
+    joined = found.join(runs, key, "left").where("NOT edge OR first_of_run IS NOT NULL")
+    return joined.select(*rows.columns, F.coalesce("first_of_run", "first_doc_id").alias("first_doc_id"))
 
 
 def repeated_passages(docs: DataFrame, passage: int = PASSAGE, head: int = HEAD) -> DataFrame:
