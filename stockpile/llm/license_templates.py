@@ -19,6 +19,7 @@ from functools import lru_cache
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stockpile.llm.license_texts import LICENSE_TEXTS
 from stockpile.llm.texts import per_text, read_documents
 
 #: Short phrases that hint at a license or a reservation, with their labels.
@@ -28,7 +29,7 @@ PHRASES = {
     "all rights reserved": "reserved",
 }
 
-#: Wording of common license notices with its optional and replaceable regions.
+#: Wording of short license notices with its optional and replaceable regions.
 TEMPLATES = {
     "apache-2.0": "licensed under the apache license [[version]] 2 0",
     "bsd": "redistribution and use in source and binary forms with or without modification are permitted"
@@ -49,6 +50,10 @@ _TO_WORDS = bytes.maketrans(
 )
 
 
+def to_words(text: str) -> list[str]:
+    return text.encode("utf-8", "surrogatepass").translate(_TO_WORDS).decode("utf-8", "surrogatepass").split()
+
+
 class TokenAutomaton:
     """A nondeterministic automaton over words, compiled from one template."""
 
@@ -57,7 +62,8 @@ class TokenAutomaton:
         self.free: dict[int, int] = {}
         self.skips: dict[int, list[int]] = defaultdict(list)
         literal, runs, open_at = [], [[]], None
-        for token in re.findall(r"\[\[|\]\]|\{\d+\}|[^\s\[\]{}]+", template):
+        marks = re.findall(r"\[\[|\]\]|\{\d+\}|[^\[\]{}]+", template)
+        for token in (t for mark in marks for t in ([mark] if mark[0] in "[]{" else to_words(mark))):
             state = len(self.moves) - 1
             if token == "[[":
                 open_at = state
@@ -112,7 +118,7 @@ class TokenAutomaton:
 
 @lru_cache(maxsize=1)
 def _automata() -> dict[str, TokenAutomaton]:
-    return {label: TokenAutomaton(template) for label, template in TEMPLATES.items()}
+    return {label: TokenAutomaton(template) for label, template in (TEMPLATES | LICENSE_TEXTS).items()}
 
 
 def _places(padded: bytes, phrase: str) -> list[int]:
