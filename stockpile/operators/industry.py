@@ -9,12 +9,13 @@ every task before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockpile.functions import pct_change, rounded
 from stockpile.functions.exact import band, combined, in_band
 from stockpile.operators.listings import CLEAN_LISTINGS_SQL
+from stockpile.operators.ordering import ranked
 from stockpile.operators.summary import SUMMARY_CTE, listed_summary
 from stockpile.operators.yearly import YEARLY_STATS_SQL
 
@@ -106,12 +107,8 @@ def order_report(df: DataFrame, by: str = "change") -> DataFrame:
 
 
 def ranked_by_year(report: DataFrame) -> DataFrame:
-    """The report with each row's ``rank`` by sector, industry and descending year.
-
-    Ranks run over the whole report, which has one row per industry and year.
-    """
-    order = Window.orderBy("sector", "industry", F.desc("year"))
-    return report.select(F.row_number().over(order).alias("rank"), *report.columns)
+    """The report with each row's ``rank`` by sector, industry and descending year."""
+    return ranked(report, "sector", "industry", F.desc("year"))
 
 
 _REPORT_TAIL = """

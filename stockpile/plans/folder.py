@@ -24,6 +24,7 @@ from stockpile.operators import (
     trends,
     yearly,
 )
+from stockpile.operators.ordering import in_order
 from stockpile.plans import jobs, refresh
 from stockpile.sources import read_listings, read_price_feed, read_prices, read_stock_lines, sinks, text
 from stockpile.sources.export import read_stock_data
@@ -86,8 +87,7 @@ def industry_report(spark: SparkSession, folder: str) -> DataFrame:
 def industry_report_by_year(spark: SparkSession, folder: str) -> DataFrame:
     """The industry report by sector and industry, latest year first, also written as tab-separated text."""
     ranked = industry.ranked_by_year(industry.industry_report(*_pl(spark, folder)))
-    lines = ranked.repartition(1).sortWithinPartitions("rank")
-    sinks.write_delimited(lines, storage.fresh_dir(spark, "industry-report-by-year"), sep="\t")
+    sinks.write_delimited(in_order(ranked, "rank"), storage.fresh_dir(spark, "industry-report-by-year"), sep="\t")
     return ranked
 
 

@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stockpile.operators.ordering import in_order
 from stockpile.operators.reports import report_order
+from stockpile.storage import fresh_dir, join_files
 
 
 def _field(name: str, sep: str) -> Column:
@@ -41,13 +43,14 @@ def write_parquet(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     df.write.mode(mode).parquet(path)
 
 
-def write_report(lines: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Write report lines as one ordered text file; a rerun replaces it.
+def write_report(lines: DataFrame, path: str) -> None:
+    """Write report lines as one ordered text file in the folder ``path``; a rerun replaces it.
 
-    One file means one task, which sorts and writes all lines.
+    All tasks sort and write a part each; the parts are then appended to each other.
     """
-    ordered = lines.repartition(1).sortWithinPartitions(*report_order(lines))
-    ordered.select("line").write.mode(mode).text(path)
+    parts = fresh_dir(lines.sparkSession, "report-parts")
+    in_order(lines, *report_order(lines)).select("line").write.text(parts)
+    join_files(lines.sparkSession, parts, f"{path}/part-00000.txt")
 
 
 def _drop_published(spark: SparkSession, name: str) -> None:

@@ -69,12 +69,7 @@ def write_text_file(spark: SparkSession, path: str, text: str) -> None:
     out = fs.create(tmp, True)
     out.write(bytearray(text.encode("utf-8")))
     out.close()
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    rename = getattr(jvm.org.apache.hadoop.fs, "Options$Rename")
-    how = spark.sparkContext._gateway.new_array(rename, 1)
-    how[0] = rename.OVERWRITE
-    context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(fs.getUri(), conf)
-    context.rename(fs.makeQualified(tmp), fs.makeQualified(p), how)
+    _replace(spark, tmp, p)
 
 
 def read_text_file(spark: SparkSession, path: str) -> str | None:
@@ -94,6 +89,35 @@ def read_text_file(spark: SparkSession, path: str) -> str | None:
     return "\n".join(lines)
 
 
+def join_files(spark: SparkSession, folder: str, path: str) -> None:
+    """Append the part files of ``folder``, in order of their names, to one new file, and put it at ``path``.
+
+    The bytes are copied from stream to stream; nothing is held in memory. A
+    file already at ``path`` is replaced once the new one is complete.
+    """
+    fs, target = _fs(spark, path)
+    hadoop, conf = spark.sparkContext._jvm.org.apache.hadoop, spark.sparkContext._jsc.hadoopConfiguration()
+    unfinished = hadoop.fs.Path(target.getParent(), f"_{uuid.uuid4().hex}")
+    out = fs.create(unfinished, True)
+    for name in sorted(n for n in list_names(spark, folder) if n.startswith("part-")):
+        part = _fs(spark, f"{folder}/{name}")
+        stream = part[0].open(part[1])
+        hadoop.io.IOUtils.copyBytes(stream, out, conf, False)
+        stream.close()
+    out.close()
+    _replace(spark, unfinished, target)
+
+
+def _replace(spark: SparkSession, source, target) -> None:
+    """Rename a file, over another one if there is any."""
+    hadoop, conf = spark.sparkContext._jvm.org.apache.hadoop, spark.sparkContext._jsc.hadoopConfiguration()
+    rename = getattr(hadoop.fs, "Options$Rename")
+    how = spark.sparkContext._gateway.new_array(rename, 1)
+    how[0] = rename.OVERWRITE
+    fs = source.getFileSystem(conf)
+    hadoop.fs.FileContext.getFileContext(fs.getUri(), conf).rename(fs.makeQualified(source), fs.makeQualified(target), how)
+
+
 def remove_own(spark: SparkSession, path: str) -> None:
     """Remove a folder this run created itself (never a caller's path)."""
     fs, p = _fs(spark, path)
