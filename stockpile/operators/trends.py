@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from stockpile.functions import pct_change, rounded
 from stockpile.operators.summary import SUMMARY_CTE, aggregate_ticker_years, listed_summary
+from stockpile.storage import fresh_dir
 
 TREND_START = 2000
 
@@ -265,10 +266,15 @@ def shared_trend_runs(
     min_members: int = 2,
     metric: str = "first_last",
 ) -> DataFrame:
-    """Job 3 as specified, three years or more: each group's longest shared runs."""
+    """Job 3 as specified, three years or more: each group's longest shared runs.
+
+    Several steps read the yearly changes, a small table, so they are written once.
+    """
     summary = trend_summary(prices, listings, min_year)
     changes = yearly_changes_from_summary(summary, digits, min_obs, metric)
-    return shared_trend_runs_from_changes(changes, min_length, min_members)
+    path = fresh_dir(prices.sparkSession, "yearly-changes")
+    changes.write.parquet(path)
+    return shared_trend_runs_from_changes(prices.sparkSession.read.parquet(path), min_length, min_members)
 
 
 def order_trends(df: DataFrame) -> DataFrame:
