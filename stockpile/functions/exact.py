@@ -20,47 +20,46 @@ VALUE = "decimal(28,19)"
 TOTAL = "decimal(37,19)"
 
 
-def _usual(x: Column) -> Column:
-    return (x == 0) | ((F.abs(x) >= 0.001) & (F.abs(x) < 1e9))
+_USUAL = "({x} = 0 OR (abs({x}) >= 0.001D AND abs({x}) < 1e9D))"
+_FINITE = "abs({x}) < double('inf')"
+# The power of ten in the written form of a value outside band 0, such as 21 in 1.0E21.
+_EXPONENT = "int(substring_index(string({x}), 'E', -1))"
 
 
-def _exponent(x: Column) -> Column:
-    """The power of ten in the written form of a value outside band 0, such as 21 in 1.0E21."""
-    return F.substring_index(x.cast("string"), "E", -1).cast("int")
-
-
-def band(x: Column) -> Column:
-    """Band of magnitude of a value; 0 for NULL and for values that aren't finite."""
-    return F.when(_usual(x) | x.isNull() | ~(F.abs(x) < float("inf")), 0).otherwise(
-        F.floor((_exponent(x) + 3) / WIDTH).cast("int")
+def band(x: str) -> Column:
+    """Band of magnitude of a column; 0 for NULL and for values that aren't finite."""
+    return F.expr(
+        f"CASE WHEN {_USUAL} OR {{x}} IS NULL OR NOT {_FINITE} THEN 0"
+        f" ELSE int(floor(({_EXPONENT} + 3) / {WIDTH})) END".format(x=x)
     )
 
 
-def in_band(x: Column) -> Column:
-    """A value as a decimal, divided by its band's power of ten; NULL if it isn't finite."""
-    digits = F.substring_index(x.cast("string"), "E", 1)
-    moved = F.concat(digits, F.lit("E"), F.pmod(_exponent(x) + 3, F.lit(WIDTH)) - 3)
-    return F.when(_usual(x), x.cast(VALUE)).when(F.abs(x) < float("inf"), moved.cast(VALUE))
+def in_band(x: str) -> Column:
+    """A column's values as decimals, divided by their band's power of ten; NULL if not finite."""
+    moved = f"concat(substring_index(string({{x}}), 'E', 1), 'E', pmod({_EXPONENT} + 3, {WIDTH}) - 3)"
+    return F.expr(
+        f"CASE WHEN {_USUAL} THEN CAST({{x}} AS {VALUE}) WHEN {_FINITE} THEN CAST({moved} AS {VALUE}) END".format(x=x)
+    )
 
 
-def combined(parts: Column, *sums: tuple[str, str, int]) -> Column:
+def combined(parts: str, *sums: tuple[str, str, int]) -> Column:
     """The total of a group's partial sums as one double, or the difference between two totals.
 
-    ``parts`` is an array with a struct for each combination of bands in the
-    group. Each of ``sums`` names the fields that hold a column's band and sum
-    there, and whether to add (1) or to subtract (-1) it. NULL if there is
-    nothing to sum.
+    ``parts`` is an array column with a struct for each combination of bands
+    in the group. Each of ``sums`` names the fields that hold a column's band
+    and sum there, and whether to add (1) or to subtract (-1) it. NULL if there
+    is nothing to sum.
     """
-    entry = lambda at, total, sign: lambda part: F.struct(
-        part[at].alias("band"), (part[total].cast(TOTAL) * F.lit(sign)).cast(TOTAL).alias("total")
+    entries = ", ".join(
+        f"transform({parts}, p -> struct(p.{at} AS band, CAST({sign} * CAST(p.{total} AS {TOTAL}) AS {TOTAL}) AS total))"
+        for at, total, sign in sums
     )
-    entries = F.concat(*[F.transform(parts, entry(*s)) for s in sums])
-    entries = F.filter(entries, lambda e: e["total"].isNotNull())
-    in_one = lambda b: F.aggregate(
-        F.filter(entries, lambda e: e["band"] == b), F.lit(0).cast(TOTAL), lambda sum_, e: (sum_ + e["total"]).cast(TOTAL)
-    )
-    bands = F.array_sort(F.array_distinct(F.transform(entries, lambda e: e["band"])))
+    entries = f"filter(concat({entries}), e -> e.total IS NOT NULL)"
+    zero = f"CAST(0 AS {TOTAL})"
+    in_one = f"aggregate(filter({entries}, e -> e.band = b), {zero}, (t, e) -> CAST(t + e.total AS {TOTAL}))"
     # In two steps, as the whole power of ten may lie beyond a double's range where the total doesn't.
-    half = lambda b: F.pow(F.lit(10.0), b * (WIDTH // 2))
-    totals = F.transform(bands, lambda b: in_one(b).cast("double") * half(b) * half(b))
-    return F.when(F.size(bands) > 0, F.aggregate(totals, F.lit(0.0), lambda sum_, x: sum_ + x))
+    half = f"pow(10D, b * {WIDTH // 2})"
+    bands = f"array_sort(array_distinct(transform({entries}, e -> e.band)))"
+    return F.expr(
+        f"CASE WHEN size({entries}) > 0 THEN aggregate({bands}, 0D, (s, b) -> s + double({in_one}) * {half} * {half}) END"
+    )

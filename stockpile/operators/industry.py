@@ -48,24 +48,21 @@ def industry_report_from_summary(summary: DataFrame, method: str = "first_last")
             F.col("total_volume").alias("v"),
         ),
     )
-    keys, bands, sums = ["sector", "industry", "year"], ["start_band", "end_band"], ["start_sum", "end_sum"]
-    leaders = s.select(*keys, gainer.alias("gainer"), volume.alias("leader"), "first_close", "last_close")
+    keys, fields = ["sector", "industry", "year"], ["start_band", "end_band", "start_sum", "end_sum"]
+    leaders = [F.min("gainer").alias("gainer"), F.min("leader").alias("leader")]
+    s = s.withColumns({"gainer": gainer, "leader": volume})
     if method == "first_last":
-        start, end = (F.when(both, F.col(name)) for name in ("first_close", "last_close"))
-        parts = leaders.withColumns({"start_band": band(start), "end_band": band(end)})
-        parts = parts.groupBy(*keys, *bands).agg(
-            F.sum(in_band(start)).alias("start_sum"), F.sum(in_band(end)).alias("end_sum"),
-            F.min("gainer").alias("gainer"), F.min("leader").alias("leader"),
+        closes = {"start": F.when(both, F.col("first_close")), "end": F.when(both, F.col("last_close"))}
+        parts = s.withColumns(closes).select(
+            *keys, "gainer", "leader", band("start").alias("start_band"), band("end").alias("end_band"),
+            in_band("start").alias("start_sum"), in_band("end").alias("end_sum"),
         )
     else:
-        parts = s.select(*keys, gainer.alias("gainer"), volume.alias("leader"), F.inline("price_sums"))
-        parts = parts.toDF(*keys, "gainer", "leader", *bands, *sums).groupBy(*keys, *bands)
-        parts = parts.agg(*[F.sum(x).alias(x) for x in sums], F.min("gainer").alias("gainer"), F.min("leader").alias("leader"))
-    g = parts.groupBy(*keys).agg(
-        F.collect_list(F.struct(*bands, *sums)).alias("parts"), F.min("gainer").alias("gainer"), F.min("leader").alias("leader")
-    )
+        parts = s.select(*keys, "gainer", "leader", F.inline("price_sums")).toDF(*keys, "gainer", "leader", *fields)
+    parts = parts.groupBy(*keys, *fields[:2]).agg(*[F.sum(x).alias(x) for x in fields[2:]], *leaders)
+    g = parts.groupBy(*keys).agg(F.collect_list(F.struct(*fields)).alias("parts"), *leaders)
     start, end = ("start_band", "start_sum"), ("end_band", "end_sum")
-    industry_change = F.try_divide(combined(F.col("parts"), (*end, 1), (*start, -1)), combined(F.col("parts"), (*start, 1)))
+    industry_change = F.try_divide(combined("parts", (*end, 1), (*start, -1)), combined("parts", (*start, 1)))
     return g.select(
         "sector",
         "industry",

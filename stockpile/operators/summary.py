@@ -79,8 +79,8 @@ def aggregate_ticker_years(
     out = since_year(rows, min_year).withColumn("year", year_of("date"))
     if price_sums:
         bands = [f"{name}_band" for name in SUMMED]
-        out = out.withColumns({f"{name}_band": band(F.col(name)) for name in SUMMED})
-        sums = [F.sum(in_band(F.col(name))).alias(f"{name}_sum") for name in SUMMED]
+        out = out.withColumns({f"{name}_band": band(name) for name in SUMMED})
+        sums = [F.sum(in_band(name)).alias(f"{name}_sum") for name in SUMMED]
         out = out.groupBy(*keys, *bands).agg(*[f(value).alias(name) for name, (f, value) in how.items()], *sums)
         how = {name: (function, F.col(name)) for name, (function, _) in how.items()}
         how["price_sums"] = F.collect_list, F.struct(*bands, *[f"{name}_sum" for name in SUMMED])
@@ -108,7 +108,7 @@ def ticker_year_summary(prices: DataFrame, listings: DataFrame) -> DataFrame:
     """Public form of the summary: every measure, sums as doubles."""
     s = listed_summary(prices, listings, price_sums=True)
     sums = [
-        combined(F.col("price_sums"), (f"{name}_band", f"{name}_sum", 1)).alias(f"sum_{name}") for name in SUMMED
+        combined("price_sums", (f"{name}_band", f"{name}_sum", 1)).alias(f"sum_{name}") for name in SUMMED
     ]
     return s.select(
         "ticker",

@@ -13,11 +13,11 @@ from stockpile.schemas import LISTINGS, PRICES
 
 
 def total(rows, *sums):
-    parts = rows.withColumns({f"{c}_band": band(F.col(c)) for c in rows.columns if c != "k"})
+    parts = rows.withColumns({f"{c}_band": band(c) for c in rows.columns if c != "k"})
     names = [c for c in rows.columns if c != "k"]
-    parts = parts.groupBy("k", *[f"{c}_band" for c in names]).agg(*[F.sum(in_band(F.col(c))).alias(f"{c}_sum") for c in names])
+    parts = parts.groupBy("k", *[f"{c}_band" for c in names]).agg(*[F.sum(in_band(c)).alias(f"{c}_sum") for c in names])
     parts = parts.groupBy("k").agg(F.collect_list(F.struct(*parts.columns)).alias("parts"))
-    return {r["k"]: r["x"] for r in parts.select("k", combined(F.col("parts"), *sums).alias("x")).collect()}
+    return {r["k"]: r["x"] for r in parts.select("k", combined("parts", *sums).alias("x")).collect()}
 
 
 def test_sums_of_any_size(spark):
