@@ -11,20 +11,32 @@ about a million rows, each bucket is ranked on its own, and a small table
 of bucket sizes gives each bucket's offset.
 
 Shrinking keeps the rows whose index is below ``n``: a uniform sample
-without replacement. Growing draws ``n`` indices uniformly with
-replacement (``spark.range(n)`` hashed modulo ``N``) and joins them to the
-indexed rows.
+without replacement.
+
+Growing needs no index. The ``n`` draws with replacement are split by seeded
+binomial numbers, first over regions of buckets, then over a region's buckets,
+then over a bucket's rows, each time in proportion to the input rows below. A
+row therefore learns how often it was drawn where it lies, and is copied there.
+Copies beyond ``CHUNK_ROWS`` of one row lie in other buckets, so the draws of a
+heavily repeated row are spread as well.
 """
 
 from __future__ import annotations
 
 import math
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from stockpile.storage import fresh_dir
+
 BUCKET_ROWS = 1_000_000
 CHUNK_ROWS = 100_000
+#: Input rows per bucket of draws, which a task holds at once, and buckets per region.
+DRAW_ROWS = 100_000
+REGION_BUCKETS = 10_000
 
 
 def _occurrences(counted: DataFrame, cols: list, chunk_rows: int) -> DataFrame:
@@ -94,18 +106,75 @@ def downsample(df: DataFrame, n: int, seed: int, n_rows: int | None = None) -> D
     return whole.unionByName(_with_index(cut, df.columns).where(F.col("_idx") < n).select(*df.columns))
 
 
+def _weighted(df: DataFrame, seed: int, n_rows: int) -> DataFrame:
+    """Different rows with their number of copies ``_weight``, their bucket ``_b`` and its region ``_r``.
+
+    A row with more than ``CHUNK_ROWS`` copies comes once for each such chunk.
+    """
+    cols = [F.col(f"`{c}`") for c in df.columns]
+    buckets, size = max(1, math.ceil(n_rows / DRAW_ROWS)), F.lit(CHUNK_ROWS).cast("long")
+    last = F.floor((F.col("_c") - 1) / size)
+    chunks = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_c")).select(
+        "*", F.explode(F.sequence(F.lit(0).cast("long"), last)).alias("_chunk")
+    )
+    return (
+        chunks.withColumns({
+            "_weight": F.least(size, F.col("_c") - F.col("_chunk") * size),
+            "_key": F.xxhash64(F.lit(seed), *cols, F.col("_chunk")),
+            "_tie": F.xxhash64(F.lit(seed), F.lit("tie"), *cols, F.col("_chunk")),
+        })
+        .withColumn("_b", F.pmod("_key", F.lit(buckets).cast("long")))
+        .withColumn("_r", F.floor(F.col("_b") / REGION_BUCKETS))
+        .drop("_c", "_chunk")
+    )
+
+
+def _split_draws(items: DataFrame, group: str, seed: int) -> DataFrame:
+    """Split each group's ``_draws`` over its items by ``_weight``; items without draws are left out.
+
+    The numbers depend on the seed, the group and its items in the order of
+    ``_key`` and ``_tie`` alone.
+    """
+    stream = [seed % 2**64, *group.encode()]
+
+    def split(table: pa.Table) -> pa.Table:
+        weights = table["_weight"].to_numpy()
+        order = np.lexsort((table["_tie"].to_numpy(), table["_key"].to_numpy()))
+        rng = np.random.default_rng([*stream, table[group][0].as_py()])
+        drawn = np.empty(len(weights), dtype=np.int64)
+        drawn[order] = rng.multinomial(table["_draws"][0].as_py(), weights[order] / weights.sum())
+        place = table.schema.get_field_index("_draws")
+        return table.set_column(place, "_draws", pa.array(drawn)).filter(pa.array(drawn > 0))
+
+    return items.groupBy(group).applyInArrow(split, items.schema)
+
+
 def upsample(df: DataFrame, n: int, seed: int, n_rows: int | None = None) -> DataFrame:
-    """Exactly ``n`` independent uniform draws with replacement."""
+    """Exactly ``n`` independent uniform draws with replacement.
+
+    The rows are counted once and written to the session's checkpoint folder.
+    """
     total = df.count() if n_rows is None else n_rows
     if total == 0:
         if n:
             raise ValueError("cannot draw from an empty table")
         return df
-    spark = df.sparkSession
-    draws = spark.range(n).select(
-        F.pmod(F.xxhash64(F.lit(seed), F.lit("draw"), F.col("id")), F.lit(total)).alias("_idx")
-    )
-    return indexed(df, seed, total).join(draws, "_idx").select(*df.columns)
+    spark, path = df.sparkSession, fresh_dir(df.sparkSession, "weighted-rows")
+    weighted = _weighted(df, seed, total)
+    weighted.write.parquet(path)
+    rows = spark.read.schema(weighted.schema).parquet(path)
+
+    def summed(items: DataFrame, key: str, *keys: str) -> DataFrame:
+        sizes = items.groupBy(key, *keys).agg(F.sum("_weight").alias("_weight"))
+        return sizes.withColumns({"_key": F.col(key), "_tie": F.lit(0).cast("long")})
+
+    buckets = summed(rows, "_b", "_r")
+    regions = summed(buckets, "_r").withColumns({"_all": F.lit(0).cast("long"), "_draws": F.lit(n).cast("long")})
+    of_region = _split_draws(regions, "_all", seed).select("_r", "_draws")
+    of_bucket = _split_draws(buckets.join(of_region, "_r"), "_r", seed).select("_b", "_draws")
+    drawn = _split_draws(rows.join(of_bucket, "_b"), "_b", seed)
+    copies = F.explode(F.sequence(F.lit(1).cast("long"), F.col("_draws")))
+    return drawn.select(*df.columns, copies.alias("_copy")).drop("_copy")
 
 
 def resize_dataset(df: DataFrame, factor: float, seed: int) -> DataFrame:

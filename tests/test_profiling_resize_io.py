@@ -90,6 +90,27 @@ def test_resize_nine_rows(spark, sf001):
     assert [sampling.resize_dataset(nine, f, 1).count() for f in (0.5, 1.5, 2.0)] == [4, 13, 18]
 
 
+def test_draws_with_replacement_are_independent(spark, monkeypatch):
+    """Counts per row spread around their means as those of independent draws do."""
+    monkeypatch.setattr(sampling, "DRAW_ROWS", 8)
+    monkeypatch.setattr(sampling, "REGION_BUCKETS", 3)
+    monkeypatch.setattr(sampling, "CHUNK_ROWS", 15)
+    copies = {i: 1 + i % 4 for i in range(24)} | {99: 60}
+    df = spark.createDataFrame([(i,) for i, c in copies.items() for _ in range(c)], "id int").cache()
+    total, n, seeds = sum(copies.values()), 600, range(12)
+    chi, hot = 0.0, []
+    for seed in seeds:
+        drawn = {r["id"]: r["count"] for r in sampling.upsample(df, n, seed, total).groupBy("id").count().collect()}
+        assert sum(drawn.values()) == n
+        chi += sum((drawn.get(i, 0) - n * c / total) ** 2 / (n * c / total) for i, c in copies.items())
+        hot.append(drawn[99])
+    freedom = len(seeds) * (len(copies) - 1)
+    assert abs(chi - freedom) < 4 * math.sqrt(2 * freedom)
+    assert len(set(hot)) > 3
+    share = 60 / total
+    assert abs(sum(hot) - len(hot) * n * share) < 4 * math.sqrt(len(hot) * n * share * (1 - share))
+
+
 def test_half_is_the_first_half_by_index_over_several_buckets(spark, odd, monkeypatch):
     monkeypatch.setattr(sampling, "BUCKET_ROWS", 40)
     stock = _stock(spark, odd).limit(301).cache()
