@@ -16,6 +16,7 @@ from stockpile.operators import (
     history,
     industry,
     listings,
+    pairs,
     prepare,
     profiling,
     reports,
@@ -315,6 +316,14 @@ def industry_index(spark: SparkSession, folder: str) -> DataFrame:
     return history.industry_index(clean_prices(spark, folder), listings.clean_listings(read_listings(spark, folder)))
 
 
+def price_twins(spark: SparkSession, folder: str) -> DataFrame:
+    return pairs.price_twins(read_prices(spark, folder))
+
+
+def similar_stocks(spark: SparkSession, folder: str) -> DataFrame:
+    return pairs.similar_stocks(read_prices(spark, folder))
+
+
 def run_all_jobs(spark: SparkSession, folder: str) -> DataFrame:
     out = storage.fresh_dir(spark, "all-jobs")
     return jobs.run_all_jobs(spark, table_path(folder, "daily_prices"), table_path(folder, "listings"), out)
