@@ -52,3 +52,18 @@ def test_twins_need_99_percent_and_50_closes(spark):
 def test_no_stocks_have_no_pairs(spark, sf001):
     none = read_prices(spark, sf001).where(F.lit(False))
     assert rows_of_spark(pairs.price_twins(none)) == rows_of_spark(pairs.similar_stocks(none)) == []
+
+
+def test_daily_closes_meet_only_where_a_fixed_ratio_is_possible(spark, monkeypatch):
+    compared, with_closes = [], pairs._with_closes
+
+    def spied(maybe, *rest):
+        compared.extend(sorted(map(tuple, maybe.collect())))
+        return with_closes(maybe, *rest)
+
+    monkeypatch.setattr(pairs, "_with_closes", spied)
+    closes = {f"S{k}": {n: 100.0 + n * (k + 7) % 101 for n in range(400)} for k in range(8)}
+    closes["TWIN"] = {n: 4 * c for n, c in closes["S3"].items()}
+    got = [(r.ticker_a, r.ticker_b, r.common_days) for r in pairs.price_twins(_bars(spark, closes)).collect()]
+    assert compared == [("S3", "TWIN")]
+    assert got == [("S3", "TWIN", 400)]
