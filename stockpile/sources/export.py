@@ -57,13 +57,12 @@ def parse_export(lines: DataFrame, missing_text: bool = False) -> DataFrame:
     step = step.select(
         *keep, "_s", F.regexp_extract_all(F.concat(F.lit(";"), F.col("_s")), F.lit(_FIELD), 1).alias("_f")
     )
-    step = step.select(
-        *keep, "_s", F.size("_f").alias("_n"),
-        *[F.get(F.col("_f"), i).alias(f"_q_{n}") for i, n in enumerate(STOCK_COLUMNS)],
-    )
+    # One expression for all fields: with one for each, the generated code gets too long to be compiled.
+    unquoted = F.when(F.col("_s").contains('"'), F.transform("_f", _unquote)).otherwise(F.col("_f"))
+    step = step.select(*keep, "_s", F.size("_f").alias("_n"), "_f", unquoted.alias("_u"))
     texts = ("exchange", "name") if missing_text else ()
-    present = lambda n: F.when(F.col(f"_q_{n}") != "", _unquote(F.col(f"_q_{n}"))) if n in texts else _unquote(F.col(f"_q_{n}"))
-    step = step.select(*keep, "_s", "_n", *[present(n).alias(f"_{n}") for n in STOCK_COLUMNS])
+    field = lambda i, n: F.when(F.get("_f", F.lit(i)) != "", F.get("_u", F.lit(i))) if n in texts else F.get("_u", F.lit(i))
+    step = step.select(*keep, "_s", "_n", *[field(i, n).alias(f"_{n}") for i, n in enumerate(STOCK_COLUMNS)])
     fields = [f"_{n}" for n in STOCK_COLUMNS]
 
     parsed_date = F.try_to_date(F.col("_date"), "yyyy-MM-dd")

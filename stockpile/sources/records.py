@@ -66,7 +66,8 @@ def _numbered_blocks(spark: SparkSession, path: str) -> tuple[DataFrame, DataFra
     A block's rows are read consecutively by one task, so ``before``, the number
     of lines in earlier blocks, and ``first``, the block's smallest row id, give
     each line its number. ``inside`` tells whether the block starts inside a
-    quoted field, and ``torn`` whether any of its lines ends inside one.
+    quoted field, ``torn`` whether any of its lines ends inside one, and ``cut``
+    whether it starts or ends inside one.
     """
     lines = spark.read.option("lineSep", "\n").text(path).select(
         F.input_file_name().alias("source_file"), F.input_file_block_start().alias("start"),
@@ -82,6 +83,7 @@ def _numbered_blocks(spark: SparkSession, path: str) -> tuple[DataFrame, DataFra
     blocks = blocks.select(
         F.row_number().over(Window.orderBy("source_file", "start")).alias("block"), "source_file", "start", "first",
         before("lines").alias("before"), (before("quotes") % 2 == 1).alias("inside"), "torn",
+        ((before("quotes") % 2 == 1) | ((before("quotes") + F.col("quotes")) % 2 == 1)).alias("cut"),
     )
     kept = fresh_dir(spark, "text-blocks")
     blocks.write.parquet(kept)
@@ -113,6 +115,12 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
     rows = lines.join(blocks, ["source_file", "start"]).select("block", "before", "inside", "value")
     records = rows.mapInArrow(_joined, "block int, line_no bigint, record string, piece int")
     records = records.join(blocks.select("block", "source_file"), "block")
+    if blocks.where("cut").isEmpty():
+        return records.select("source_file", "line_no", F.col("record").alias("line"))
+    # Read twice below, so that lines are joined once.
+    kept = fresh_dir(spark, "records")
+    records.write.parquet(kept)
+    records = spark.read.schema(records.schema).parquet(kept)
     order = Window.partitionBy("source_file").orderBy("block", "line_no")
     first = F.sum((F.col("piece") == STARTS).cast("int")).over(order)
     pieces = records.where(F.col("piece") != WHOLE).withColumn("first", first).groupBy("source_file", "first").agg(

@@ -4,16 +4,19 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, DateType, NumericType
 
 from stockpile.operators.ordering import in_order
 from stockpile.operators.reports import report_order
 from stockpile.storage import fresh_dir, join_files
 
 
-def _field(name: str, sep: str) -> Column:
+def _field(name: str, kind: DataType, sep: str) -> Column:
     text = F.col(f"`{name}`").cast("string")
     quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
-    needed = (text == "") | text.contains(sep) | text.rlike(r'^\s|\s$|["\r\n]')
+    needed = text.contains(sep)
+    if not isinstance(kind, (NumericType, DateType)):
+        needed = (text == "") | needed | text.rlike(r'^\s|\s$|["\r\n]')
     return F.coalesce(F.when(needed, quoted).otherwise(text), F.lit(""))
 
 
@@ -28,7 +31,7 @@ def write_delimited(
     because Spark's own writer has no rule for white space at the edges. Each
     file starts with the header; an empty table gives a file with only that.
     """
-    line = F.concat_ws(sep, *[_field(c, sep) for c in df.columns])
+    line = F.concat_ws(sep, *[_field(f.name, f.dataType, sep) for f in df.schema])
     if header:
         # The lower 33 bits of this id count the rows of a partition, which is one file.
         first = F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1) == 0

@@ -1,7 +1,10 @@
 """The export parser against a plain-Python reading of the same rules."""
 
+import re
+
 import pytest
 from pyspark.sql import Row
+from pyspark.sql import functions as F
 
 from stockpile.schemas import STOCK_LINES
 from stockpile.sources.export import load_stock_lines, parse_export, stock_lines_quarantine
@@ -93,3 +96,12 @@ def test_very_long_quoted_fields(spark):
     lines = [("f", i, f"T{i};1;1;1;1;5;2001-01-02;NYSE;{name};S;I") for i, name in enumerate(names)]
     found = parse_export(spark.createDataFrame(lines, "source_file string, line_no bigint, line string")).collect()
     assert [len(r["name"]) for r in sorted(found, key=lambda r: r["line_no"])] == [200_000, 20_000, 200_001]
+
+
+@pytest.mark.parametrize("missing_text", [False, True])
+def test_parser_is_short_enough_to_be_compiled(spark, capsys, missing_text):
+    lines = spark.range(1).select(F.lit("f").alias("source_file"), F.col("id").alias("line_no"), F.lit(";").alias("line"))
+    parse_export(lines, missing_text).explain("codegen")
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    # The virtual machine only interprets longer methods.
+    assert sizes and max(sizes) < 8000
