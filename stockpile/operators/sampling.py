@@ -24,6 +24,7 @@ heavily repeated row are spread as well.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -77,7 +78,8 @@ def _placed(df: DataFrame, seed: int, n_rows: int, chunk_rows: int) -> DataFrame
     sizes = rows.groupBy("_b").agg(F.count(F.lit(1)).alias("_size"))
     before = Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("_b", "_size", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_off"))
-    return rows.join(offsets, "_b")
+    # One row per million: small beside the rows at any size, which needn't be shuffled for it.
+    return rows.join(F.broadcast(offsets), "_b")
 
 
 def _with_index(placed: DataFrame, columns: list[str]) -> DataFrame:
@@ -149,20 +151,27 @@ def _split_draws(items: DataFrame, group: str, seed: int) -> DataFrame:
     return items.groupBy(group).applyInArrow(split, items.schema)
 
 
-def upsample(df: DataFrame, n: int, seed: int, n_rows: int | None = None) -> DataFrame:
+def _written_weights(df: DataFrame, seed: int, n_rows: int) -> DataFrame:
+    """The rows of :func:`_weighted`, written to the session's checkpoint folder."""
+    path = fresh_dir(df.sparkSession, "weighted-rows")
+    weighted = _weighted(df, seed, n_rows)
+    weighted.write.parquet(path)
+    return df.sparkSession.read.schema(weighted.schema).parquet(path)
+
+
+def upsample(
+    df: DataFrame, n: int, seed: int, n_rows: int | None = None, weighted: DataFrame | None = None
+) -> DataFrame:
     """Exactly ``n`` independent uniform draws with replacement.
 
-    The rows are counted once and written to the session's checkpoint folder.
+    The different rows are counted and written once, unless ``weighted`` has them already.
     """
     total = df.count() if n_rows is None else n_rows
     if total == 0:
         if n:
             raise ValueError("cannot draw from an empty table")
         return df
-    spark, path = df.sparkSession, fresh_dir(df.sparkSession, "weighted-rows")
-    weighted = _weighted(df, seed, total)
-    weighted.write.parquet(path)
-    rows = spark.read.schema(weighted.schema).parquet(path)
+    rows = _written_weights(df, seed, total) if weighted is None else weighted
 
     def summed(items: DataFrame, key: str, *keys: str) -> DataFrame:
         sizes = items.groupBy(key, *keys).agg(F.sum("_weight").alias("_weight"))
@@ -179,8 +188,20 @@ def upsample(df: DataFrame, n: int, seed: int, n_rows: int | None = None) -> Dat
 
 def resize_dataset(df: DataFrame, factor: float, seed: int) -> DataFrame:
     """``floor(N * factor)`` rows: without replacement up to 1, with beyond."""
-    total = df.count()
-    n = math.floor(total * factor)
-    if factor <= 1:
-        return downsample(df, n, seed, total)
-    return upsample(df, n, seed, total)
+    return next(resized(df, [factor], seed))
+
+
+def resized(df: DataFrame, factors: Iterable[float], seed: int) -> Iterator[DataFrame]:
+    """The table in each size in turn, as :func:`resize_dataset` gives it.
+
+    Rows are counted once, and weighted once for all sizes beyond 1.
+    """
+    total, weighted = df.count(), None
+    for factor in factors:
+        n = math.floor(total * factor)
+        if factor <= 1:
+            yield downsample(df, n, seed, total)
+        else:
+            if weighted is None and total:
+                weighted = _written_weights(df, seed, total)
+            yield upsample(df, n, seed, total, weighted)

@@ -260,15 +260,19 @@ def scaling_runs(
     """Time jobs 1 to 3 on the stock data resized to each factor.
 
     Each resized input is written once, so the timings measure the jobs and
-    not the resizing. Returns (percent, job, seconds, input_rows, rows).
+    not the resizing. The stock data itself is written first, and the other
+    sizes are drawn from there. Returns (percent, job, seconds, input_rows, rows).
     """
-    from stockpile.operators.sampling import resize_dataset
+    from stockpile.operators.sampling import resized
 
+    whole = f"{output_dir}/input_100"
+    write_parquet(stock, whole)
+    others = resized(spark.read.parquet(whole), [factor for factor in factors if factor != 1.0], seed)
     rows = []
     for factor in factors:
         path = f"{output_dir}/input_{int(factor * 100)}"
-        data = stock if factor == 1.0 else resize_dataset(stock, factor, seed)
-        write_parquet(data, path)
+        if factor != 1.0:
+            write_parquet(next(others), path)
         sized = spark.read.parquet(path)
         n_in = sized.count()
         for job, seconds, n_out in time_jobs(spark, sized, f"{output_dir}/runs_{int(factor * 100)}"):

@@ -182,3 +182,12 @@ def test_single_report_file(spark, sf001, tmp_path):
     rows = [x.split("\t") for x in files[0].read_text().splitlines()]
     keys = [(r[0], -float(r[3][:-1]) if r[3] != "%" else float("inf"), r[1], int(r[2])) for r in rows]
     assert keys == sorted(keys)
+
+
+def test_sizes_in_turn_share_the_weighted_rows(spark, monkeypatch):
+    df = spark.range(500).select((F.col("id") % 200).alias("id"))
+    alone = [_multiset(sampling.resize_dataset(df, factor, seed=3)) for factor in (0.5, 1.5, 2.0)]
+    written, weights = [], sampling._written_weights
+    monkeypatch.setattr(sampling, "_written_weights", lambda *given: written.append(given) or weights(*given))
+    assert [_multiset(rows) for rows in sampling.resized(df, [0.5, 1.5, 2.0], seed=3)] == alone
+    assert len(written) == 1
